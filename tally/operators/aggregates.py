@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 _LONG_MIN = -(2**63)
 _LONG_MAX = 2**63 - 1
-_NAN = F.lit(float("nan"))
+NAN = float("nan")
 
 
 def _col(c: Column | str) -> Column:
@@ -54,7 +54,7 @@ def mean_skip_nulls(c: Column | str) -> Column:
     The sum is exact before the one division, so the result does not depend on partitioning.
     """
     return F.coalesce(
-        F.try_divide(exact_sum(c).cast("double"), F.count(_col(c)).cast("double")), _NAN
+        F.try_divide(exact_sum(c).cast("double"), F.count(_col(c)).cast("double")), F.lit(NAN)
     )
 
 
@@ -66,5 +66,5 @@ def stats_columns(c: Column | str) -> list[Column]:
     return [
         total.alias("sum"),
         n.alias("count"),
-        F.coalesce(F.try_divide(total, n), _NAN).alias("avg"),
+        F.coalesce(F.try_divide(total, n), F.lit(NAN)).alias("avg"),
     ]

@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
+from tally.session import ship_package
+
 BUFFER_COLUMNS = ("buf_sum", "buf_count")
 
 
@@ -36,6 +38,7 @@ def register_mean(spark: SparkSession, name: str) -> str:
 
     ``name`` must not be a built-in function name: this aggregate never replaces ``avg``.
     """
+    ship_package(spark)
     builtins = {f.name.lower() for f in spark.catalog.listFunctions() if not f.isTemporary}
     if name.lower() in builtins:
         raise ValueError(f"{name} is a built-in function; choose another name")
@@ -56,6 +59,7 @@ def partial_buffers(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame
     Groups whose values are all null still get a buffer (with count 0), so they reach the
     result as NaN. ``buf_sum`` is decimal(38, 0) and cannot overflow.
     """
+    ship_package(df.sparkSession)
     keys = list(keys)
     if not keys:
         # A global aggregate: every partition reports a buffer, empty ones included, so the

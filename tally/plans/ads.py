@@ -188,3 +188,71 @@ def run_approx_top_ads_by_province(spark: SparkSession, tables_dir: str) -> Data
     return heavy_hitters(parsed, "ad", TOP_ADS, 10000, ["province"],
                          item_name="ad", count_name="est_clicks").select(
         "province", "rn", "ad", "est_clicks")
+
+
+# Reference SQL (DuckDB dialect, the tables as views under their own names) stating what the
+# jobs above return, used by the tests. Fields follow the JVM split rules: trailing spaces cut,
+# an empty line is one empty field, and a line of spaces has none.
+_KEPT_CLICKS_SQL = """
+WITH split_lines AS (
+  SELECT line, file_name,
+         CASE WHEN line = '' THEN ['']
+              WHEN regexp_replace(line, ' +$', '') = '' THEN []::VARCHAR[]
+              ELSE string_split(regexp_replace(line, ' +$', ''), ' ') END AS f
+  FROM ad_log),
+kept AS (
+  SELECT f[1] AS ts, f[2] AS province, f[3] AS city, f[4] AS "user", f[5] AS ad, file_name, line
+  FROM split_lines WHERE len(f) >= 5),
+counts AS (SELECT province, ad, count(*) AS clicks FROM kept GROUP BY province, ad)
+"""
+
+PARSED_CLICKS_SQL = _KEPT_CLICKS_SQL + "SELECT province, ad FROM kept"
+
+CLICKS_PER_PROVINCE_AD_SQL = _KEPT_CLICKS_SQL + "SELECT province, ad, clicks FROM counts"
+
+CLICKS_PER_PROVINCE_SQL = _KEPT_CLICKS_SQL + (
+    "SELECT province, count(*) AS clicks FROM kept GROUP BY province"
+)
+
+TOP_ADS_BY_PROVINCE_SQL = _KEPT_CLICKS_SQL + """
+SELECT province, ad, clicks,
+       row_number() OVER (PARTITION BY province ORDER BY clicks DESC, ad) AS rn
+FROM counts QUALIFY rn <= 3
+"""
+
+TOP_ADS_NESTED_SQL = _KEPT_CLICKS_SQL + """
+, ranked AS (
+  SELECT province, ad, clicks,
+         row_number() OVER (PARTITION BY province ORDER BY clicks DESC, ad) AS rn
+  FROM counts QUALIFY rn <= 3)
+SELECT province, list({'ad': ad, 'clicks': clicks} ORDER BY rn) AS top_ads
+FROM ranked GROUP BY province
+"""
+
+SORTED_ADS_SQL = _KEPT_CLICKS_SQL + """
+SELECT province, list({'ad': ad, 'clicks': clicks} ORDER BY clicks DESC, ad) AS ads
+FROM counts GROUP BY province
+"""
+
+REKEYED_CLICKS_SQL = _KEPT_CLICKS_SQL + (
+    "SELECT province, {'ad': ad, 'clicks': clicks} AS entry FROM counts"
+)
+
+TOP_PAIRS_SQL = _KEPT_CLICKS_SQL + """
+SELECT row_number() OVER (ORDER BY clicks DESC, province, ad) AS rank, province, ad, clicks
+FROM counts ORDER BY clicks DESC, province, ad LIMIT 20
+"""
+
+INGESTED_CLICKS_SQL = """
+WITH split_lines AS (
+  SELECT line, file_name,
+         CASE WHEN line = '' THEN ['']
+              WHEN regexp_replace(line, ' +$', '') = '' THEN []::VARCHAR[]
+              ELSE string_split(regexp_replace(line, ' +$', ''), ' ') END AS f
+  FROM ad_log)
+SELECT make_timestamp(CAST(f[1] AS BIGINT) * 1000) AS ts, f[2] AS province, f[3] AS city,
+       f[4] AS "user", f[5] AS ad, file_name
+FROM split_lines WHERE len(f) >= 5 AND regexp_full_match(f[1], '[0-9]{1,18}')
+"""
+
+LOG_LINES_SQL = "SELECT line AS value, file_name FROM ad_log"

@@ -111,3 +111,50 @@ def run_tokenize_space(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_approx_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     return heavy_hitters(words(_lines(spark, tables_dir)), "word", 20, 100000,
                          count_name="est_count").select("rn", "word", "est_count")
+
+
+# Reference SQL (DuckDB dialect) for the jobs above. Tokens follow the JVM split rules:
+# trailing separators cut, an empty line is one empty token, separators only give none.
+_TOKENS_SQL = """
+WITH tokenized AS (
+  SELECT file_name, line_no,
+         CASE WHEN value = '' THEN ['']
+              WHEN regexp_replace(value, ' +$', '') = '' THEN []::VARCHAR[]
+              ELSE string_split(regexp_replace(value, ' +$', ''), ' ') END AS tokens
+  FROM text_lines),
+tokens AS (SELECT file_name, line_no, unnest(tokens) AS word FROM tokenized),
+counts AS (SELECT word, count(*) AS count FROM tokens GROUP BY word)
+"""
+
+WORD_COUNTS_SQL = _TOKENS_SQL + "SELECT word, count FROM counts"
+
+WORD_PAIRS_SQL = _TOKENS_SQL + "SELECT '(' || word || ',' || count || ')' AS value FROM counts"
+
+TOP_WORDS_SQL = _TOKENS_SQL + """
+SELECT row_number() OVER (ORDER BY count DESC, word) AS rank, word, count
+FROM counts ORDER BY count DESC, word LIMIT 20
+"""
+
+TOP_WORDS_PER_FILE_SQL = _TOKENS_SQL + """
+, per_file AS (SELECT file_name, word, count(*) AS count FROM tokens GROUP BY file_name, word)
+SELECT file_name, row_number() OVER (PARTITION BY file_name ORDER BY count DESC, word) AS rn,
+       word, count
+FROM per_file QUALIFY rn <= 3
+"""
+
+LINE_TOKENS_SQL = _TOKENS_SQL + "SELECT file_name, line_no, tokens FROM tokenized"
+
+POSITIONED_TOKENS_SQL = _TOKENS_SQL + """
+SELECT file_name, line_no, CAST(generate_subscripts(tokens, 1) - 1 AS INTEGER) AS pos,
+       unnest(tokens) AS token
+FROM tokenized
+"""
+
+NONWORD_COUNTS_SQL = """
+WITH tokenized AS (
+  SELECT CASE WHEN value = '' THEN ['']
+              WHEN regexp_replace(value, '\\W+$', '') = '' THEN []::VARCHAR[]
+              ELSE string_split_regex(regexp_replace(value, '\\W+$', ''), '\\W') END AS tokens
+  FROM text_lines)
+SELECT word, count(*) AS count FROM (SELECT unnest(tokens) AS word FROM tokenized) GROUP BY word
+"""
