@@ -22,17 +22,27 @@ def click_fields(line: Column | str) -> Column:
     return tokens_space(line)
 
 
+def field_count(line: Column | str) -> Column:
+    """Number of fields :func:`click_fields` gives, computed without splitting: one more than
+    the spaces left after trailing spaces are cut, one for an empty line, none for spaces only.
+    """
+    line = F.col(line) if isinstance(line, str) else line
+    body = F.rtrim(line)
+    spaces = F.length(body) - F.length(F.replace(body, F.lit(" "), F.lit("")))
+    return F.when(line == "", F.lit(1)).when(body == "", F.lit(0)).otherwise(spaces + 1)
+
+
 def parse_clicks(df: DataFrame, line_col: str = "line", mode: str = FAIL,
                  keep: tuple[str, ...] = ("province", "ad")) -> DataFrame:
     """Add the click fields named in ``keep`` to ``df``'s other columns, checking line length.
 
-    The check is a plain filter on the split array, so it is code generated and works the same
-    on a stream. Unused fields are pruned by the optimizer.
+    The check counts fields without splitting and the line is split once afterwards; both are
+    code generated and work the same on a stream. Unused fields are pruned by the optimizer.
     """
     if mode not in (FAIL, SKIP):
         raise ValueError(f"mode must be {FAIL!r} or {SKIP!r}, not {mode!r}")
-    fields = click_fields(F.col(line_col))
-    n = F.size(fields)
+    others = [c for c in df.columns if c != line_col]
+    n = field_count(line_col)
     if mode == SKIP:
         checked = df.where(n >= len(FIELDS))
     else:
@@ -42,7 +52,7 @@ def parse_clicks(df: DataFrame, line_col: str = "line", mode: str = FAIL,
             F.lit("'"),
         )
         checked = df.where(F.when(n < len(FIELDS), F.raise_error(message)).otherwise(F.lit(True)))
-    others = [c for c in df.columns if c != line_col]
-    return checked.select(
-        *others, *[F.get(fields, FIELDS.index(name)).alias(name) for name in keep]
+    fields = checked.select(*others, click_fields(F.col(line_col)).alias("_fields"))
+    return fields.select(
+        *others, *[F.get(F.col("_fields"), FIELDS.index(name)).alias(name) for name in keep]
     )

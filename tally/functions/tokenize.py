@@ -26,7 +26,10 @@ def split_tokens(text: Column | str, separator: str, drop_empty: bool = False) -
     A null text gives null.
     """
     text = F.col(text) if isinstance(text, str) else text
-    body = F.regexp_replace(text, f"(?:{separator})+\\z", "")
+    if separator == SPACE:
+        body = F.rtrim(text)  # trims U+0020 only, without a regex
+    else:
+        body = F.regexp_replace(text, f"(?:{separator})+\\z", "")
     tokens = (
         F.when(text == "", F.array(F.lit("")))
         .when(body == "", F.array().cast("array<string>"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.functions.clicklog import FAIL, SKIP, click_fields, parse_clicks
+from tally.functions.clicklog import FAIL, SKIP, click_fields, field_count, parse_clicks
 from tally.operators.aggregates import count_by_key
 from tally.operators.ranking import collect_struct, sorted_struct_list, top_n, top_n_per_group
 from tally.operators.sketches import distinct_estimate, heavy_hitters
@@ -90,7 +90,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     """
     f = click_fields(F.col("line"))
     ts_text = F.get(f, 0)
-    short = F.size(f) < 5
+    short = field_count("line") < 5
     bad_ts = ~ts_text.rlike("^[0-9]{1,18}$")
     reason = F.when(short, F.lit("fewer than 5 fields")).when(bad_ts, F.lit("timestamp is not 1 to 18 digits"))
     good = reason.isNull()

@@ -87,10 +87,13 @@ def preview(n: int, table: BatchTable | None = None, group: str | None = None,
         else:
             w = Window.partitionBy(group).orderBy(F.monotonically_increasing_id())
             shown = df.withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= n).drop("_n")
+        rows = shown.collect()  # at most n rows (n per group): one small job
         if show:
-            shown.show(n, truncate=False)
+            print(f"-------- batch {batch_id} --------")
+            for row in rows[: n if group is None else len(rows)]:
+                print(row)
         if table is not None:
-            table.write(shown, batch_id)
+            table.write(df.sparkSession.createDataFrame(rows, df.schema), batch_id)
 
     return run
 
