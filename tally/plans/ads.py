@@ -174,8 +174,10 @@ def run_click_log_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingested(spark, folder, GOOD)
 
 
-def run_scan_text(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _log(spark, tables_dir).select(F.col("line").alias("value"), "file_name")
+def run_click_log_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lines the ingest sets aside: file, line and reason."""
+    folder = ingest_click_log(_log(spark, tables_dir), run_dir(spark, "click_log"))
+    return ingested(spark, folder, BAD)
 
 
 def run_approx_distinct_users_per_province(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -255,4 +257,15 @@ SELECT make_timestamp(CAST(f[1] AS BIGINT) * 1000) AS ts, f[2] AS province, f[3]
 FROM split_lines WHERE len(f) >= 5 AND regexp_full_match(f[1], '[0-9]{1,18}')
 """
 
-LOG_LINES_SQL = "SELECT line AS value, file_name FROM ad_log"
+QUARANTINED_CLICKS_SQL = """
+WITH split_lines AS (
+  SELECT line, file_name,
+         CASE WHEN line = '' THEN ['']
+              WHEN regexp_replace(line, ' +$', '') = '' THEN []::VARCHAR[]
+              ELSE string_split(regexp_replace(line, ' +$', ''), ' ') END AS f
+  FROM ad_log)
+SELECT file_name, line,
+       CASE WHEN len(f) < 5 THEN 'fewer than 5 fields'
+            ELSE 'timestamp is not 1 to 18 digits' END AS reason
+FROM split_lines WHERE len(f) < 5 OR NOT regexp_full_match(f[1], '[0-9]{1,18}')
+"""
