@@ -6,7 +6,8 @@ one task. Here the user's aggregate is split the way Spark splits its built-ins:
 1. ``update``: each partition folds its rows into one ``(sum, count)`` buffer per group, in
    Arrow batches (``mapInPandas``), so only buffers leave the task;
 2. ``merge`` and ``evaluate``: a grouped aggregate UDF, registered under its own SQL name,
-   adds the buffers of a group and divides; a group without values gives NaN.
+   adds the buffers of a group and divides; a group without values gives NaN (the UDF returns
+   null, which the calling SQL maps to NaN, as Arrow cannot carry a NaN out of pandas).
 
 Sums are exact integers, so the result does not depend on partitioning or merge order.
 """
@@ -27,10 +28,12 @@ from tally.session import ship_package
 BUFFER_COLUMNS = ("buf_sum", "buf_count")
 
 
-def _merge_evaluate(buf_sum: pd.Series, buf_count: pd.Series) -> float:
+def _merge_evaluate(buf_sum: pd.Series, buf_count: pd.Series) -> float | None:
     total = sum(int(x) for x in buf_sum.dropna())
     n = int(buf_count.fillna(0).sum())
-    return float("nan") if n == 0 else total / n
+    # Arrow carries a NaN returned from pandas as null, so "no values" is returned as null
+    # and turned into NaN by the SQL that calls the aggregate.
+    return None if n == 0 else total / n
 
 
 def register_mean(spark: SparkSession, name: str) -> str:
@@ -39,7 +42,7 @@ def register_mean(spark: SparkSession, name: str) -> str:
     ``name`` must not be a built-in function name: this aggregate never replaces ``avg``.
     """
     ship_package(spark)
-    builtins = {f.name.lower() for f in spark.catalog.listFunctions() if not f.isTemporary}
+    builtins = {r[0].lower() for r in spark.sql("SHOW SYSTEM FUNCTIONS").collect()}
     if name.lower() in builtins:
         raise ValueError(f"{name} is a built-in function; choose another name")
     spark.udf.register(name, F.pandas_udf(_merge_evaluate, DoubleType()))
@@ -100,5 +103,6 @@ def mean_by_sql(spark: SparkSession, df: DataFrame, keys: Sequence[str], value:
     select_keys = f"{key_list}, " if keys else ""
     group_by = f" GROUP BY {key_list}" if keys else ""
     return spark.sql(
-        f"SELECT {select_keys}{function}(buf_sum, buf_count) AS `{result}` FROM `{view}`{group_by}"
+        f"SELECT {select_keys}coalesce({function}(buf_sum, buf_count), double('NaN')) AS `{result}` "
+        f"FROM `{view}`{group_by}"
     )
