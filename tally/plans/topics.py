@@ -56,10 +56,22 @@ def resolve_starts(records: DataFrame, offsets: DataFrame, group: str, topic: st
     )
 
 
+# Start offsets have one row per topic partition; this many rows (a few MB) are broadcast.
+BROADCAST_STARTS_LIMIT = 100_000
+
+
 def read_from(records: DataFrame, starts: DataFrame) -> DataFrame:
     """Records at or after their partition's ``start_offset``; partitions without a start
-    give nothing."""
-    return records.join(starts.select(*PARTITION_KEY, "start_offset"), PARTITION_KEY, "inner") \
+    give nothing.
+
+    Joining on (topic, partition) by shuffle would send all records of a partition to one task.
+    The starts are therefore checkpointed (computed once, lineage cut), counted, and broadcast
+    when within ``BROADCAST_STARTS_LIMIT`` rows, so the records are filtered where they are read.
+    """
+    starts = starts.select(*PARTITION_KEY, "start_offset").checkpoint()
+    if starts.count() <= BROADCAST_STARTS_LIMIT:
+        starts = F.broadcast(starts)
+    return records.join(starts, PARTITION_KEY, "inner") \
         .where(F.col("offset") >= F.col("start_offset")).drop("start_offset")
 
 
