@@ -68,3 +68,9 @@ def stats_columns(c: Column | str) -> list[Column]:
         n.alias("count"),
         F.coalesce(F.try_divide(total, n), F.lit(NAN)).alias("avg"),
     ]
+
+
+def stats_map(c: Column | str) -> Column:
+    """The same three statistics as one ``map<string, double>`` keyed sum, count, avg."""
+    total, n, avg = stats_columns(c)
+    return F.create_map(F.lit("sum"), total, F.lit("count"), n, F.lit("avg"), avg)

@@ -14,3 +14,12 @@ def table_path(tables_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
+
+
+def range_rows(spark: SparkSession, first: int, last: int, partitions: int | None = None,
+               name: str = "value") -> DataFrame:
+    """Integers ``first..last`` (inclusive) as one column, split into ``partitions`` slices.
+
+    Generated on the executors (no driver-side list), so any length works.
+    """
+    return spark.range(first, last + 1, 1, partitions).withColumnRenamed("id", name)

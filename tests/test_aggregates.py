@@ -41,3 +41,13 @@ def test_results_do_not_depend_on_partitioning(spark):
         part = df.repartition(n).groupBy("k").agg(mean_skip_nulls("v").alias("m"), sum_or_zero("v", "s"))
         results.append(sorted(tuple(r) for r in part.collect()))
     assert results[0] == results[1] == results[2]
+
+
+def test_metrics_over_a_generated_range(spark):
+    from tally.sources.tables import range_rows
+    from tally.operators.aggregates import stats_map
+
+    df = range_rows(spark, 1, 5, 3)
+    assert df.rdd.getNumPartitions() == 3
+    row = df.agg(sum_or_zero("value", "s"), stats_map("value").alias("m")).first()
+    assert row.s == 15 and row.m == {"sum": 15.0, "count": 5.0, "avg": 3.0}

@@ -106,3 +106,20 @@ def test_line_stream_keeps_lines_as_stored(spark, tmp_path):
     jobs.replay_stream(line_stream(spark, str(folder)), table, str(tmp_path / "ck"))
     got = sorted((r.value, r.file_name) for r in table.read(spark).collect())
     assert got == sorted([("x \r", "a.txt"), ("", "a.txt"), ("\ty  z", "a.txt")])
+
+
+def test_five_batches_of_one_to_ten_count_each_key_once_per_batch(spark, tmp_path):
+    from tally.operators.aggregates import count_by_key
+
+    folder = tmp_path / "queue"
+    folder.mkdir()
+    for b in range(5):
+        path = str(folder / f"b{b}.parquet")
+        pq.write_table(pa.table({"value": pa.array(range(1, 11), pa.int32())}), path)
+        os.utime(path, (1_000_000 + b, 1_000_000 + b))
+    table = BatchTable(str(tmp_path / "counts"))
+    jobs.per_batch(file_stream(spark, str(folder), "value int", files_per_batch=1),
+                   lambda df: count_by_key(df, "value", "count"), table, str(tmp_path / "ck"))
+    rows = table.read(spark).collect()
+    assert sorted({r.batch_id for r in rows}) == [0, 1, 2, 3, 4]
+    assert all(r["count"] == 1 for r in rows) and len(rows) == 50
