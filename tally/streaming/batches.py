@@ -61,6 +61,9 @@ def in_order(*actions: BatchAction) -> BatchAction:
     """One ``foreachBatch`` function running ``actions`` in order on one persisted batch."""
 
     def run(df: DataFrame, batch_id: int) -> None:
+        if len(actions) == 1:
+            actions[0](df, batch_id)
+            return
         df.persist()
         try:
             for action in actions:

@@ -3,7 +3,7 @@
 Counting by event time is done per micro-batch into partial counts keyed by batch id (see
 ``BatchTable``) and merged when read. Counts are additive, so the merge is exact for any batch
 boundaries, late rows always count, and no state has to be kept or expired. Running totals,
-whose contract is a full snapshot after every batch, use Structured Streaming's state store in
+which must emit a full snapshot after every batch, use Structured Streaming's state store in
 ``complete`` mode; the live top-n keeps only changed counts (``update`` mode) and merges them
 into the previous top-n, which is exact because counts only grow.
 """
@@ -75,9 +75,10 @@ def per_batch(stream: DataFrame, fn: Callable[[DataFrame], DataFrame], table: Ba
               checkpoint: str, shown: BatchTable | None = None,
               preview_rows: int = PREVIEW_ROWS) -> StreamingQuery:
     """Apply the batch function ``fn`` to every micro-batch and keep its result per batch,
-    showing the first rows of each batch's result. Runs until the source is drained."""
+    printing the first ``preview_rows`` rows of each batch's result (and keeping them in
+    ``shown`` when given). Runs until the source is drained."""
     actions = [table.write]
-    if shown is not None:
+    if preview_rows:
         actions.append(preview(preview_rows, shown))
     return run_available(batch_writer(stream, transformed(fn, in_order(*actions)), checkpoint))
 
@@ -98,7 +99,7 @@ def sliding_word_count_stream(stream: DataFrame, time_col: str, partials: BatchT
                               checkpoint: str, length: int = 12, slide: int = 3,
                               nonword: bool = False) -> StreamingQuery:
     return per_batch(stream, lambda df: window_word_counts(df, time_col, length, slide, nonword=nonword),
-                     partials, checkpoint)
+                     partials, checkpoint, preview_rows=0)
 
 
 def sliding_word_count_result(spark: SparkSession, partials: BatchTable) -> DataFrame:
@@ -110,7 +111,7 @@ def sliding_count_stream(stream: DataFrame, time_col: str, key: str, partials: B
                          count_name: str = "records") -> StreamingQuery:
     return per_batch(
         stream, lambda df: window_counts(df, time_col, length, slide, F.col(key), key, count_name),
-        partials, checkpoint)
+        partials, checkpoint, preview_rows=0)
 
 
 def sliding_count_result(spark: SparkSession, partials: BatchTable, key: str,
@@ -175,7 +176,7 @@ def per_file_ad_counts(lines: DataFrame, mode: str = FAIL) -> DataFrame:
     return count_by_key(parse_clicks(lines, "line", mode, keep=("ad",)), ["file_name", "ad"], "clicks")
 
 
-def queue_replay_stream(stream: DataFrame, counts: BatchTable, shown: BatchTable,
+def queue_replay_stream(stream: DataFrame, counts: BatchTable, shown: BatchTable | None,
                         checkpoint: str, mode: str = FAIL) -> StreamingQuery:
     """Replay stored click-log files, each file a logical batch: count clicks per ad within
     each file and show the first rows of each file's counts.
