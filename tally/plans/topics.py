@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tally.functions.tokenize import tokens_nonword
 from tally.functions.decode import utf8_text
 from tally.operators.aggregates import count_by_key
+from tally.operators.ranking import top_n_per_group
 from tally.operators.udaf import mean_by_sql, register_mean
 from tally.session import path_exists, run_dir
 from tally.sources.tables import read_table
@@ -188,6 +189,19 @@ def key_counts(records: DataFrame) -> DataFrame:
     return count_by_key(records.select(utf8_text("key").alias("key")), "key", "records")
 
 
+def hot_keys(records: DataFrame, n: int = 5) -> DataFrame:
+    """Per topic, the n keys with the most records (a null key counts as one key) and their
+    share of the topic's records: the keys that would overload one task if records were
+    grouped or joined by key without salting."""
+    counts = count_by_key(records.select("topic", utf8_text("key").alias("key")),
+                          ["topic", "key"], "records")
+    totals = records.groupBy("topic").agg(F.count(F.lit(1)).alias("_total"))
+    top = top_n_per_group(counts, "topic", [F.col("records").desc(), F.col("key").asc()], n)
+    return top.join(totals, "topic").select(
+        "topic", "rn", "key", "records", (F.col("records") / F.col("_total")).alias("share")
+    )
+
+
 def value_tokens(records: DataFrame) -> DataFrame:
     """Tokens of each decoded value, split at non-word characters; a null value gives []."""
     return records.select(
@@ -239,6 +253,10 @@ def run_custom_aggregate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mean_message_size(spark, _records(spark, tables_dir))
 
 
+def run_hot_keys_by_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return hot_keys(_records(spark, tables_dir), 5)
+
+
 def run_tokenize_nonword(spark: SparkSession, tables_dir: str) -> DataFrame:
     return value_tokens(_records(spark, tables_dir))
 
@@ -322,3 +340,11 @@ FROM topic_records GROUP BY topic
 """
 
 KEY_COUNTS_SQL = "SELECT decode(key) AS key, count(*) AS records FROM topic_records GROUP BY 1"
+
+HOT_KEYS_SQL = """
+WITH c AS (SELECT topic, decode(key) AS key, count(*) AS records FROM topic_records GROUP BY 1, 2),
+t AS (SELECT topic, count(*) AS total FROM topic_records GROUP BY 1)
+SELECT topic, row_number() OVER (PARTITION BY topic ORDER BY records DESC, key ASC NULLS FIRST) AS rn,
+       key, records, records / total AS share
+FROM c JOIN t USING (topic) QUALIFY rn <= 5
+"""
