@@ -57,6 +57,56 @@ class BatchTable:
         return older.where(F.col("batch_id") == newest).drop("batch_id")
 
 
+class PartialCounts(BatchTable):
+    """Per-batch partial counts, merged on read, with optional compaction.
+
+    Reading sums the partials of every batch. ``compact`` folds all batches written so far into
+    ``<folder>_compacted/upto=<id>``; later reads take the newest such version plus only the
+    batches after it, so a long-running stream does not rescan its whole history. Compaction
+    writes a new version and leaves the batches in place, so it is safe to repeat or to run
+    while the stream keeps appending.
+    """
+
+    def __init__(self, folder: str, keys: Sequence[str], count: str = "count"):
+        super().__init__(folder)
+        self.keys = list(keys)
+        self.count = count
+        self.compacted = f"{self.folder}_compacted"
+
+    def _latest_compaction(self, spark: SparkSession) -> tuple[int | None, DataFrame | None]:
+        if not path_exists(spark, self.compacted):
+            return None, None
+        versions = spark.read.parquet(self.compacted)
+        upto = versions.agg(F.max("upto")).first()[0]
+        return upto, versions.where(F.col("upto") == upto).drop("upto")
+
+    def _parts(self, spark: SparkSession, newest: int | None = None) -> DataFrame:
+        upto, base = self._latest_compaction(spark)
+        partials = self.read(spark)
+        if upto is not None:
+            partials = partials.where(F.col("batch_id") > upto)
+        if newest is not None:
+            partials = partials.where(F.col("batch_id") <= newest)
+        parts = partials.select(*self.keys, self.count)
+        if base is not None:
+            parts = parts.unionByName(base.select(*self.keys, self.count))
+        return parts
+
+    def merged(self, spark: SparkSession) -> DataFrame:
+        """Final counts: the newest compaction plus the partials of later batches."""
+        return merged_counts(self._parts(spark), self.keys, self.count)
+
+    def compact(self, spark: SparkSession) -> int | None:
+        """Fold every batch written so far into a new compacted version; returns its batch id."""
+        newest = self.read(spark).agg(F.max("batch_id")).first()[0]
+        upto, _ = self._latest_compaction(spark)
+        if newest is None or (upto is not None and upto >= newest):
+            return upto
+        merged_counts(self._parts(spark, newest), self.keys, self.count).write.mode(
+            "overwrite").parquet(f"{self.compacted}/upto={int(newest)}")
+        return int(newest)
+
+
 def in_order(*actions: BatchAction) -> BatchAction:
     """One ``foreachBatch`` function running ``actions`` in order on one persisted batch."""
 

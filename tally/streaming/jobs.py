@@ -24,7 +24,8 @@ from tally.plans.ads import rank_ads
 from tally.plans.topics import append_commits, next_positions
 from tally.sources.topics import decode_records
 from tally.streaming.batches import (
-    BatchTable, batch_writer, in_order, merged_counts, preview, run_available, transformed,
+    BatchTable, PartialCounts, batch_writer, in_order, merged_counts, preview, run_available,
+    transformed,
 )
 
 PREVIEW_ROWS = 10
@@ -91,8 +92,18 @@ def tick_word_count_stream(stream: DataFrame, time_col: str, seconds: int, parti
                      partials, checkpoint, shown)
 
 
+TICK_KEYS = ("batch_start", "word")
+WINDOW_WORD_KEYS = ("window_start", "window_end", "word")
+
+
 def tick_word_count_result(spark: SparkSession, partials: BatchTable) -> DataFrame:
-    return merged_counts(partials.read(spark), ["batch_start", "word"])
+    return _merged(spark, partials, TICK_KEYS, "count")
+
+
+def _merged(spark: SparkSession, partials: BatchTable, keys, count: str) -> DataFrame:
+    if isinstance(partials, PartialCounts):
+        return partials.merged(spark)
+    return merged_counts(partials.read(spark), list(keys), count)
 
 
 def sliding_word_count_stream(stream: DataFrame, time_col: str, partials: BatchTable,
@@ -103,7 +114,7 @@ def sliding_word_count_stream(stream: DataFrame, time_col: str, partials: BatchT
 
 
 def sliding_word_count_result(spark: SparkSession, partials: BatchTable) -> DataFrame:
-    return merged_counts(partials.read(spark), ["window_start", "window_end", "word"])
+    return _merged(spark, partials, WINDOW_WORD_KEYS, "count")
 
 
 def sliding_count_stream(stream: DataFrame, time_col: str, key: str, partials: BatchTable,
@@ -116,7 +127,7 @@ def sliding_count_stream(stream: DataFrame, time_col: str, key: str, partials: B
 
 def sliding_count_result(spark: SparkSession, partials: BatchTable, key: str,
                          count_name: str = "records") -> DataFrame:
-    return merged_counts(partials.read(spark), ["window_start", "window_end", key], count_name)
+    return _merged(spark, partials, ("window_start", "window_end", key), count_name)
 
 
 def running_count_stream(keys: DataFrame, key_cols: Sequence[str], snapshots: BatchTable,

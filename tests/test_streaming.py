@@ -123,3 +123,19 @@ def test_five_batches_of_one_to_ten_count_each_key_once_per_batch(spark, tmp_pat
     rows = table.read(spark).collect()
     assert sorted({r.batch_id for r in rows}) == [0, 1, 2, 3, 4]
     assert all(r["count"] == 1 for r in rows) and len(rows) == 50
+
+
+def test_partial_counts_compaction_keeps_the_totals(spark, tmp_path):
+    from tally.streaming.batches import PartialCounts
+
+    table = PartialCounts(str(tmp_path / "p"), ["word"])
+    for b, rows in enumerate([[("a", 2), ("b", 1)], [("b", 1), ("c", 1)], [("a", 1)]]):
+        table.write(spark.createDataFrame(rows, "word string, count bigint"), b)
+    expected = {"a": 3, "b": 2, "c": 1}
+    assert {r.word: r["count"] for r in table.merged(spark).collect()} == expected
+    assert table.compact(spark) == 2 and table.compact(spark) == 2
+    assert {r.word: r["count"] for r in table.merged(spark).collect()} == expected
+    table.write(spark.createDataFrame([("c", 4)], "word string, count bigint"), 3)
+    assert {r.word: r["count"] for r in table.merged(spark).collect()} == {"a": 3, "b": 2, "c": 5}
+    assert table.compact(spark) == 3
+    assert {r.word: r["count"] for r in table.merged(spark).collect()} == {"a": 3, "b": 2, "c": 5}
