@@ -88,19 +88,23 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     A line is good when it has at least five fields and field 0 is 1 to 18 ASCII digits
     (epoch milliseconds).
     """
-    f = click_fields(F.col("line"))
+    # Split once in its own projection: inside the conditional columns below the split would
+    # not be shared and would run once per field.
+    split = lines.select("line", "file_name", click_fields(F.col("line")).alias("_f"),
+                        field_count("line").alias("_n"))
+    f = F.col("_f")
     ts_text = F.get(f, 0)
-    short = field_count("line") < 5
-    bad_ts = ~ts_text.rlike("^[0-9]{1,18}$")
-    reason = F.when(short, F.lit("fewer than 5 fields")).when(bad_ts, F.lit("timestamp is not 1 to 18 digits"))
-    good = reason.isNull()
-    return lines.select(
+    reason = F.when(F.col("_n") < 5, F.lit("fewer than 5 fields")).when(
+        ~ts_text.rlike("^[0-9]{1,18}$"), F.lit("timestamp is not 1 to 18 digits"))
+    staged = split.withColumn("reason", reason)
+    good = F.col("reason").isNull()
+    return staged.select(
         F.when(good, F.timestamp_millis(ts_text.cast("bigint"))).alias("ts"),
         *[F.when(good, F.get(f, i)).alias(name) for i, name in
           [(1, "province"), (2, "city"), (3, "user"), (4, "ad")]],
         "file_name",
         F.when(~good, F.col("line")).alias("line"),
-        reason.alias("reason"),
+        "reason",
         F.when(good, F.lit(GOOD)).otherwise(F.lit(BAD)).alias("status"),
     )
 
