@@ -77,3 +77,9 @@ def test_lag_is_null_without_records_and_may_be_negative(spark):
 def test_value_tokens_of_null_and_empty_values(spark):
     rows = topics.value_tokens(_records(spark, [("t", 0, 1, None), ("t", 0, 2, ""), ("t", 0, 3, "Hi, hi!")])).collect()
     assert {r.offset: r.tokens for r in rows} == {1: [], 2: [""], 3: ["Hi", "", "hi"]}
+
+
+def test_starting_offsets_json_for_one_topic():
+    from tally.sources.topics import starting_offsets_json
+
+    assert starting_offsets_json("t", {2: 40, 0: -2}) == '{"t": {"0": -2, "2": 40}}'
