@@ -74,12 +74,26 @@ def word_count(spark: SparkSession, lines: DataFrame, output: str,
     return parse_pairs(spark.read.option("lineSep", "\n").text(output))
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Text lines as ``value``: from a parquet table with a ``value`` column, or from a folder
+    of text files (lines cut at ``\n`` only)."""
+    if path.rstrip("/").endswith(".parquet"):
+        return spark.read.parquet(path).select("value")
+    return spark.read.option("lineSep", "\n").text(path)
+
+
+def word_count_files(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
+    """Word count from an input path to a new output folder of ``(word,count)`` lines."""
+    return word_count(spark, read_lines(spark, input_path), output_path)
+
+
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "text_lines")
 
 
 def run_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return word_count(spark, _lines(spark, tables_dir), run_dir(spark, "word_count"))
+    return word_count_files(spark, f"{tables_dir.rstrip('/')}/text_lines.parquet",
+                            run_dir(spark, "word_count"))
 
 
 def run_sink_text(spark: SparkSession, tables_dir: str) -> DataFrame:

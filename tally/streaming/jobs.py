@@ -219,3 +219,17 @@ def archive_stream(records: DataFrame, archive: BatchTable, offsets_store: str,
         append_commits(next_positions(df, group), offsets_store)
 
     return run_available(batch_writer(records, in_order(archive_then_commit), checkpoint))
+
+
+def broker_word_count(spark: SparkSession, servers: str, topics: Sequence[str],
+                      partials: BatchTable, checkpoint: str, seconds: int = 3) -> StreamingQuery:
+    """Word counts per tick of record time over the messages of ``topics`` on a broker.
+
+    Subscribes from the latest offsets (a restarted query resumes from its checkpoint instead),
+    commits nothing to the broker, and prints the first rows of each batch.
+    """
+    from tally.sources.topics import subscribe
+
+    records = subscribe(spark, servers, topics)
+    return tick_word_count_stream(record_text(records), "timestamp", seconds, partials,
+                                  checkpoint, nonword=True)

@@ -76,3 +76,11 @@ def test_catalog_save_and_list(spark, tmp_path):
     assert first == [(ns, "people_lines", False), (ns, "staff", False)]
     again = sorted((r.namespace, r.tableName) for r in list_tables(spark, ns).collect() if not r.isTemporary)
     assert again == [(a, b) for a, b, _ in first]
+
+
+def test_word_count_from_paths(spark, tmp_path):
+    folder = tmp_path / "texts"
+    folder.mkdir()
+    (folder / "a.txt").write_bytes(b"a b a\n\n")
+    got = {r.word: r["count"] for r in words.word_count_files(spark, str(folder), str(tmp_path / "out")).collect()}
+    assert got == {"a": 2, "b": 1, "": 1}
