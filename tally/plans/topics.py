@@ -5,9 +5,9 @@ Positions are kept the way a log-structured store keeps them: an append-only log
 A repeated commit is then harmless, a lower (reset) commit never moves a start backwards, and
 compaction is an idempotent merge.
 
-All per-partition results are aggregates over the records first (one row per partition), so
-joins between records and positions only ever see partition-sized inputs; Spark's adaptive
-execution broadcasts them from their measured size.
+Per-partition results are aggregates over the records first (one row per partition), so joins
+between positions and log bounds only see partition-sized inputs. The one join that touches raw
+records (``read_from``) broadcasts the per-partition starts under a checked row bound.
 """
 
 from __future__ import annotations

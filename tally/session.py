@@ -48,15 +48,6 @@ def as_local(path: str) -> str:
     return path
 
 
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def ensure_local_dir(path: str) -> None:
-    if is_local_path(path):
-        os.makedirs(as_local(path), exist_ok=True)
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, on whatever file system the cluster's Hadoop config resolves."""
     jvm = spark.sparkContext._jvm
