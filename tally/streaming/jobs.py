@@ -233,3 +233,22 @@ def broker_word_count(spark: SparkSession, servers: str, topics: Sequence[str],
     records = subscribe(spark, servers, topics)
     return tick_word_count_stream(record_text(records), "timestamp", seconds, partials,
                                   checkpoint, nonword=True)
+
+
+def watermarked_window_word_count_stream(lines: DataFrame, time_col: str, delay: str,
+                                         table: BatchTable, checkpoint: str, length: int = 12,
+                                         slide: int = 3, nonword: bool = False,
+                                         text_col: str = "value") -> StreamingQuery:
+    """Sliding-window word counts kept in the state store with a watermark, in append mode.
+
+    Each window is emitted once, when the watermark (latest event time minus ``delay``) passes
+    its end, and its state is then dropped, so state stays bounded however long the stream
+    runs. Rows later than the watermark are dropped; use :func:`sliding_word_count_stream` when
+    every late row must still count.
+    """
+    words = lines.withWatermark(time_col, delay).select(
+        time_col, F.explode(_tokens(text_col, nonword)).alias("word"))
+    w = F.window(time_col, f"{int(length)} seconds", f"{int(slide)} seconds")
+    counts = words.groupBy(w.alias("w"), "word").agg(F.count(F.lit(1)).alias("count")).select(
+        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word", "count")
+    return run_available(batch_writer(counts, table.write, checkpoint, "append"))

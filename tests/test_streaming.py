@@ -139,3 +139,16 @@ def test_partial_counts_compaction_keeps_the_totals(spark, tmp_path):
     assert {r.word: r["count"] for r in table.merged(spark).collect()} == {"a": 3, "b": 2, "c": 5}
     assert table.compact(spark) == 3
     assert {r.word: r["count"] for r in table.merged(spark).collect()} == {"a": 3, "b": 2, "c": 5}
+
+
+def test_watermarked_windows_emit_closed_windows_once(spark, tmp_path):
+    _stage(str(tmp_path / "in"))
+    table = BatchTable(str(tmp_path / "out"))
+    jobs.watermarked_window_word_count_stream(_stream(spark, str(tmp_path / "in")), "ts", "0 seconds",
+                                              table, str(tmp_path / "ck"))
+    got = {}
+    for r in table.read(spark).collect():
+        got.setdefault(_sec(r.window_end) // 3 - 1, {})[r.word] = r["count"]
+    # With no delay only windows ending by the last event time (tick 4, at 12 s) have closed.
+    assert got == {0: {"a": 2, "b": 1}, 1: {"a": 2, "b": 2, "c": 1}, 2: {"a": 2, "b": 2, "c": 1},
+                   3: {"a": 3, "b": 2, "c": 1}}
