@@ -29,3 +29,11 @@ def test_people_parsing_is_builtin(spark):
 def test_global_preview_keeps_n_rows_per_task(spark):
     plan = _plan(ads.run_preview_rows(spark, sf_dir("sf0.001")))
     assert "TakeOrderedAndProject" in plan
+
+
+def test_broker_word_counts_stay_in_the_jvm(spark):
+    from tally.streaming.jobs import record_text, tick_word_counts
+
+    records = spark.read.parquet(f"{sf_dir('sf0.001')}/topic_records.parquet")
+    plan = _plan(tick_word_counts(record_text(records), "timestamp", 3, nonword=True))
+    assert "Python" not in plan and "partial_count" in plan
