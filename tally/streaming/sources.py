@@ -33,3 +33,12 @@ def line_stream(spark: SparkSession, folder: str, files_per_batch: int | None =
         f"substr(_metadata.file_path, instr(_metadata.file_path, '{root}') + {len(root)})"
     )
     return reader.load(folder).select("value", relative.alias("file_name"))
+
+
+def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
+    """Lines read from a TCP text server as ``value``.
+
+    A single receiver on the driver reads the socket and nothing is replayable, so this suits
+    development only; production streams should read a folder (:func:`line_stream`) or a broker.
+    """
+    return spark.readStream.format("socket").option("host", host).option("port", int(port)).load()
