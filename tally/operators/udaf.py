@@ -102,7 +102,10 @@ def mean_by_sql(spark: SparkSession, df: DataFrame, keys: Sequence[str], value:
     key_list = ", ".join(f"`{k}`" for k in keys)
     select_keys = f"{key_list}, " if keys else ""
     group_by = f" GROUP BY {key_list}" if keys else ""
-    return spark.sql(
+    out = spark.sql(
         f"SELECT {select_keys}coalesce({function}(buf_sum, buf_count), double('NaN')) AS `{result}` "
         f"FROM `{view}`{group_by}"
     )
+    # The query is analyzed, so the internal view of buffers is no longer needed.
+    spark.catalog.dropTempView(view)
+    return out

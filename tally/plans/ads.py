@@ -166,7 +166,9 @@ def run_rekey_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_sql_over_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     parsed = parse_clicks(_log(spark, tables_dir), "line", SKIP)
-    return clicks_per_province_sql(parsed, "click_rows")
+    result = clicks_per_province_sql(parsed, "click_rows")
+    spark.catalog.dropTempView("click_rows")  # the analyzed query keeps what it needs
+    return result
 
 
 def run_preview_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
