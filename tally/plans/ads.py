@@ -129,6 +129,36 @@ GOOD_COLUMNS = ["ts", "province", "city", "user", "ad", "file_name"]
 BAD_COLUMNS = ["file_name", "line", "reason"]
 
 
+FILE_HOUR = r"-([0-9]{10})\.log$"
+
+
+def typed_clicks(lines: DataFrame) -> DataFrame:
+    """The good lines of :func:`classify_lines`, typed (without writing them anywhere)."""
+    return classify_lines(lines).where(F.col("status") == GOOD).select(*GOOD_COLUMNS)
+
+
+def hourly_clicks(clicks_df: DataFrame) -> DataFrame:
+    """Clicks per province and hour of their own timestamp (UTC hours), late lines included."""
+    return count_by_key(
+        clicks_df.select("province", F.date_trunc("hour", "ts").alias("hour")),
+        ["province", "hour"], "clicks")
+
+
+def late_click_lines(clicks_df: DataFrame) -> DataFrame:
+    """Per log file: its hour (from a name ending ``-YYYYMMDDHH.log``, else null), its typed
+    lines, the lines stamped before that hour, and the largest such lag in milliseconds."""
+    hour_text = F.regexp_extract("file_name", FILE_HOUR, 1)
+    file_hour = F.when(hour_text != "", F.to_timestamp(hour_text, "yyyyMMddHH"))
+    lag_ms = (F.unix_millis(F.col("file_hour")) - F.unix_millis("ts"))
+    late = F.col("ts") < F.col("file_hour")
+    return clicks_df.select("file_name", "ts", file_hour.alias("file_hour")).groupBy(
+        "file_name", "file_hour").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count(F.when(late, F.lit(1))).alias("late_lines"),
+        F.max(F.when(late, lag_ms)).alias("max_late_ms"),
+    )
+
+
 # Jobs over a folder of tables. The click log there is a parquet table of raw lines, and
 # short lines are skipped, as a backfill over dirty history needs.
 
@@ -186,6 +216,14 @@ def run_click_log_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingested(spark, folder, BAD)
 
 
+def run_clicks_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return hourly_clicks(typed_clicks(_log(spark, tables_dir)))
+
+
+def run_late_click_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return late_click_lines(typed_clicks(_log(spark, tables_dir)))
+
+
 def run_approx_distinct_users_per_province(spark: SparkSession, tables_dir: str) -> DataFrame:
     parsed = parse_clicks(_log(spark, tables_dir), "line", SKIP, keep=("province", "user"))
     return distinct_estimate(parsed, "user", ["province"], lg_k=14, name="users")
@@ -275,3 +313,30 @@ SELECT file_name, line,
             ELSE 'timestamp is not 1 to 18 digits' END AS reason
 FROM split_lines WHERE len(f) < 5 OR NOT regexp_full_match(f[1], '[0-9]{1,18}')
 """
+
+_TYPED_CLICKS_SQL = """
+WITH split_lines AS (
+  SELECT line, file_name,
+         CASE WHEN line = '' THEN ['']
+              WHEN regexp_replace(line, ' +$', '') = '' THEN []::VARCHAR[]
+              ELSE string_split(regexp_replace(line, ' +$', ''), ' ') END AS f
+  FROM ad_log),
+typed AS (
+  SELECT make_timestamp(CAST(f[1] AS BIGINT) * 1000) AS ts, f[2] AS province, file_name
+  FROM split_lines WHERE len(f) >= 5 AND regexp_full_match(f[1], '[0-9]{1,18}'))
+"""
+
+HOURLY_CLICKS_SQL = _TYPED_CLICKS_SQL + """
+SELECT province, date_trunc('hour', ts) AS hour, count(*) AS clicks FROM typed GROUP BY 1, 2
+"""
+
+LATE_CLICK_LINES_SQL = _TYPED_CLICKS_SQL + """
+, hours AS (
+  SELECT file_name, ts,
+         CASE WHEN regexp_extract(file_name, '-([0-9]{10})\\.log$', 1) <> ''
+              THEN strptime(regexp_extract(file_name, '-([0-9]{10})\\.log$', 1), '%Y%m%d%H') END AS file_hour
+  FROM typed)
+SELECT file_name, file_hour, count(*) AS lines, count(*) FILTER (WHERE ts < file_hour) AS late_lines,
+       max(epoch_ms(file_hour) - epoch_ms(ts)) FILTER (WHERE ts < file_hour) AS max_late_ms
+FROM hours GROUP BY 1, 2
+"""
