@@ -30,6 +30,10 @@ class BatchTable:
 
     __call__ = write
 
+    def batch(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The rows written by one batch."""
+        return spark.read.parquet(f"{self.folder}/batch_id={int(batch_id)}")
+
     def read(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
         """All batches, with ``batch_id`` as a bigint column."""
         if not path_exists(spark, self.folder):

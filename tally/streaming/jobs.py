@@ -1,7 +1,7 @@
 """Streaming jobs over line, click-log and broker-record streams.
 
 Counting by event time is done per micro-batch into partial counts keyed by batch id (see
-``BatchTable``) and merged when read. Counts are additive, so the merge is exact for any batch
+``PartialCounts``) and merged when read. Counts are additive, so the merge is exact for any batch
 boundaries, late rows always count, and no state has to be kept or expired. Running totals,
 which must emit a full snapshot after every batch, use Structured Streaming's state store in
 ``complete`` mode; the live top-n keeps only changed counts (``update`` mode) and merges them
@@ -216,9 +216,12 @@ def archive_stream(records: DataFrame, archive: BatchTable, offsets_store: str,
         archive.write(decode_records(df, keep_timestamp=True), batch_id)
         if before_commit is not None:
             before_commit(batch_id)
-        append_commits(next_positions(df, group), offsets_store)
+        # Positions come from what was archived: the source is read once per batch, and a
+        # commit can never cover a record the archive does not hold.
+        written = archive.batch(df.sparkSession, batch_id)
+        append_commits(next_positions(written, group), offsets_store)
 
-    return run_available(batch_writer(records, in_order(archive_then_commit), checkpoint))
+    return run_available(batch_writer(records, archive_then_commit, checkpoint))
 
 
 def broker_word_count(spark: SparkSession, servers: str, topics: Sequence[str],

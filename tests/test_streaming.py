@@ -152,3 +152,41 @@ def test_watermarked_windows_emit_closed_windows_once(spark, tmp_path):
     # With no delay only windows ending by the last event time (tick 4, at 12 s) have closed.
     assert got == {0: {"a": 2, "b": 1}, 1: {"a": 2, "b": 2, "c": 1}, 2: {"a": 2, "b": 2, "c": 1},
                    3: {"a": 3, "b": 2, "c": 1}}
+
+
+def test_archive_survives_a_crash_between_write_and_commit(spark, tmp_path):
+    from tally.plans.topics import read_store, stored_positions
+    from tally.sources.topics import RECORD_SCHEMA
+
+    folder = tmp_path / "records"
+    folder.mkdir()
+    arrow_schema = pa.schema([("key", pa.binary()), ("value", pa.binary()), ("topic", pa.string()),
+                              ("partition", pa.int32()), ("offset", pa.int64()),
+                              ("timestamp", pa.timestamp("us", tz="UTC")), ("timestampType", pa.int32())])
+    for b in range(3):
+        rows = [(None, f"v{b}{i}".encode(), "t", i % 2, 10 * b + i, T0, 0) for i in range(4)]
+        path = str(folder / f"r{b}.parquet")
+        pq.write_table(pa.Table.from_pylist([dict(zip(arrow_schema.names, r)) for r in rows], arrow_schema), path)
+        os.utime(path, (1_000_000 + b, 1_000_000 + b))
+
+    crashed = []
+
+    def crash_once(batch_id):
+        # A made-up crash after batch 1's archive write, before its commit.
+        if batch_id == 1 and not crashed:
+            crashed.append(batch_id)
+            raise RuntimeError("crash before commit")
+
+    archive, store, ck = BatchTable(str(tmp_path / "archive")), str(tmp_path / "offsets"), str(tmp_path / "ck")
+    def stream():
+        return file_stream(spark, str(folder), RECORD_SCHEMA, files_per_batch=1)
+
+    try:
+        jobs.archive_stream(stream(), archive, store, "g", ck, crash_once)
+    except Exception:
+        assert crashed
+    jobs.archive_stream(stream(), archive, store, "g", ck, crash_once)
+    rows = archive.read(spark).collect()
+    assert len(rows) == 12 and len({(r.partition, r.offset) for r in rows}) == 12
+    positions = {r.partition: r.committed for r in stored_positions(read_store(spark, store)).collect()}
+    assert positions == {0: 23, 1: 24}
