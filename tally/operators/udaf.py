@@ -3,8 +3,9 @@
 A pandas aggregate UDF on its own has no partial phase: every row of a group is shipped to
 one task. Here the user's aggregate is split the way Spark splits its built-ins:
 
-1. ``update``: each partition folds its rows into one ``(sum, count)`` buffer per group, in
-   Arrow batches (``mapInPandas``), so only buffers leave the task;
+1. ``update``: each partition folds its rows into one ``(sum, count)`` buffer per group, on
+   Arrow batches with Arrow's grouped aggregation (``mapInArrow``), so only buffers leave the
+   task;
 2. ``merge`` and ``evaluate``: a grouped aggregate UDF, registered under its own SQL name,
    adds the buffers of a group and divides; a group without values gives NaN (the UDF returns
    null, which the calling SQL maps to NaN, as Arrow cannot carry a NaN out of pandas).
@@ -14,11 +15,11 @@ Sums are exact integers, so the result does not depend on partitioning or merge
 
 from __future__ import annotations
 
-import decimal
 from collections.abc import Iterator, Sequence
 
-import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
@@ -49,18 +50,35 @@ def register_mean(spark: SparkSession, name: str) -> str:
     return name
 
 
-def _fold(pdf: pd.DataFrame, keys: list[str], value: str) -> pd.DataFrame:
-    values = pdf[value]
-    fits = values.abs().max() * max(len(values), 1) < 2**62 if values.notna().any() else True
-    staged = pdf.assign(_v=values if fits else values.astype(object))
-    return staged.groupby(keys, dropna=False, sort=False)["_v"].agg(["sum", "count"])
+def _update(batches: Iterator[pa.RecordBatch], keys: list[str], value: str) -> pa.Table | None:
+    """Fold Arrow batches into one ``(keys, sum, count)`` buffer per group, exactly."""
+    exact = pa.decimal128(38, 0)
+    partials = []
+    for batch in batches:
+        if batch.num_rows == 0:
+            continue
+        table = pa.Table.from_batches([batch])
+        table = table.set_column(table.schema.get_field_index(value), value,
+                                 pc.cast(table[value], exact))
+        partials.append(table.group_by(keys).aggregate([(value, "sum"), (value, "count")]))
+    if not partials:
+        return None
+    merged = pa.concat_tables(partials).group_by(keys).aggregate(
+        [(f"{value}_sum", "sum"), (f"{value}_count", "sum")])
+    return pa.table(
+        [*(merged[k] for k in keys),
+         pc.cast(merged[f"{value}_sum_sum"], exact),
+         pc.cast(merged[f"{value}_count_sum"], pa.int64())],
+        names=[*keys, *BUFFER_COLUMNS],
+    )
 
 
 def partial_buffers(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Per-partition ``(keys, buf_sum, buf_count)`` buffers of the non-null ``value`` integers.
 
-    Groups whose values are all null still get a buffer (with count 0), so they reach the
-    result as NaN. ``buf_sum`` is decimal(38, 0) and cannot overflow.
+    The update runs on Arrow batches with Arrow's grouped aggregation, so no row is converted
+    to Python objects. Groups whose values are all null still get a buffer (with count 0), so
+    they reach the result as NaN. ``buf_sum`` is decimal(38, 0) and cannot overflow.
     """
     ship_package(df.sparkSession)
     keys = list(keys)
@@ -73,26 +91,18 @@ def partial_buffers(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame
         [f"`{k}` {df.schema[k].dataType.simpleString()}" for k in keys]
         + ["buf_sum decimal(38,0)", "buf_count bigint"]
     )
-
-    def update(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        acc: dict[tuple, list[int]] = {}
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            for key, row in _fold(pdf, keys, value).iterrows():
-                key = key if isinstance(key, tuple) else (key,)
-                buf = acc.setdefault(key, [0, 0])
-                buf[0] += int(row["sum"])
-                buf[1] += int(row["count"])
-        if not acc and keys == ["_all"]:
-            acc[(0,)] = [0, 0]
-        yield pd.DataFrame(
-            [(*(None if (isinstance(k, float) and np.isnan(k)) else k for k in key),
-              decimal.Decimal(b[0]), b[1]) for key, b in acc.items()],
-            columns=[*keys, *BUFFER_COLUMNS],
-        )
-
-    return df.select(*keys, value).mapInPandas(update, out_schema)
+    global_key = keys == ["_all"]
+
+    def update(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = _update(batches, keys, value)
+        if table is None and global_key:
+            table = pa.table({"_all": pa.array([0], pa.int32()),
+                              "buf_sum": pa.array([0], pa.decimal128(38, 0)),
+                              "buf_count": pa.array([0], pa.int64())})
+        if table is not None:
+            yield from table.to_batches()
+
+    return df.select(*keys, value).mapInArrow(update, out_schema)
 
 
 def mean_by_sql(spark: SparkSession, df: DataFrame, keys: Sequence[str], value: str,

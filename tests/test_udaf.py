@@ -43,4 +43,4 @@ def test_only_buffers_cross_the_shuffle(spark):
     register_mean(spark, "test_mean")
     df = spark.createDataFrame([("a", 1)], "k string, v bigint")
     plan = mean_by_sql(spark, df, ["k"], "v", "test_mean", "m", "t_plan")._jdf.queryExecution().executedPlan().toString()
-    assert plan.index("MapInPandas") > plan.index("Exchange")
+    assert plan.index("MapInArrow") > plan.index("Exchange")
