@@ -7,6 +7,7 @@ from pyspark.sql.utils import CapturedException
 from tally.functions.clicklog import SKIP, parse_clicks
 from tally.plans import ads
 
+# Click-log lines made up for the test.
 LINES = [
     "1000 p1 c1 u1 7", "1001 p1 c1 u1 7", "1002 p1 c2 u2 7", "1003 p1 c1 u3 5", "1004 p1 c2 u4 5",
     "1005 p1 c1 u5 9", "1006 p1 c1 u6 10", "1007 p2 c3 u1 5 extra",

@@ -36,6 +36,7 @@ def test_word_pairs_round_trip_and_new_folder_only(spark, tmp_path):
 @pytest.fixture(scope="module")
 def staff_db(spark):
     url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
+    # Staff rows made up for the test, with a null and padded names.
     rows = [(i, None if i == 2 else f" name {i} ") for i in [0, 1, 2, 3, 4, 5, 17, 1000]]
     write_table(spark.createDataFrame(rows, "id bigint, name string"), url, "staff", DERBY)
     return url.replace(";create=true", "")
