@@ -20,45 +20,50 @@ BatchAction = Callable[[DataFrame, int], None]
 
 
 class BatchTable:
-    """A parquet table with one partition per micro-batch id."""
+    """A parquet table with one partition per micro-batch id.
 
-    def __init__(self, folder: str):
+    The partition column is ``batch_id`` unless ``column`` names another one (for tables whose
+    rows carry their own logical batch id).
+    """
+
+    def __init__(self, folder: str, column: str = "batch_id"):
         self.folder = folder.rstrip("/")
+        self.column = column
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.folder}/batch_id={int(batch_id)}")
+        df.write.mode("overwrite").parquet(f"{self.folder}/{self.column}={int(batch_id)}")
 
     __call__ = write
 
     def batch(self, spark: SparkSession, batch_id: int) -> DataFrame:
         """The rows written by one batch."""
-        return spark.read.parquet(f"{self.folder}/batch_id={int(batch_id)}")
+        return spark.read.parquet(f"{self.folder}/{self.column}={int(batch_id)}")
 
     def read(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
-        """All batches, with ``batch_id`` as a bigint column."""
+        """All batches, with the partition column as a bigint column."""
         if not path_exists(spark, self.folder):
             if schema is None:
                 raise FileNotFoundError(self.folder)
-            return spark.createDataFrame([], f"{schema}, batch_id bigint")
+            return spark.createDataFrame([], f"{schema}, {self.column} bigint")
         df = spark.read.parquet(self.folder)
-        return df.withColumn("batch_id", F.col("batch_id").cast("bigint"))
+        return df.withColumn(self.column, F.col(self.column).cast("bigint"))
 
     def latest(self, spark: SparkSession) -> DataFrame:
         """The rows of the newest batch (for tables holding one snapshot per batch)."""
         df = self.read(spark)
-        newest = df.agg(F.max("batch_id")).first()[0]
-        return df.where(F.col("batch_id") == newest).drop("batch_id")
+        newest = df.agg(F.max(self.column)).first()[0]
+        return df.where(F.col(self.column) == newest).drop(self.column)
 
     def before(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
         """The rows of the newest batch older than ``batch_id``, or None if there is none."""
         if not path_exists(spark, self.folder):
             return None
-        df = spark.read.parquet(self.folder).withColumn("batch_id", F.col("batch_id").cast("bigint"))
-        older = df.where(F.col("batch_id") < batch_id)
-        newest = older.agg(F.max("batch_id")).first()[0]
+        df = self.read(spark)
+        older = df.where(F.col(self.column) < batch_id)
+        newest = older.agg(F.max(self.column)).first()[0]
         if newest is None:
             return None
-        return older.where(F.col("batch_id") == newest).drop("batch_id")
+        return older.where(F.col(self.column) == newest).drop(self.column)
 
 
 class PartialCounts(BatchTable):
@@ -111,6 +116,44 @@ class PartialCounts(BatchTable):
         return int(newest)
 
 
+# Files one micro-batch may take are numbered with a broadcast of at most this many rows.
+BROADCAST_FILES_LIMIT = 100_000
+
+
+def per_file(action: BatchAction, ledger: BatchTable, order: Sequence[str],
+             file_col: str = "file_name") -> BatchAction:
+    """Treat every file as one logical batch, numbered 0, 1, 2... in ``order``.
+
+    A micro-batch may take several files. Its files get consecutive ids after those of earlier
+    micro-batches, in ``order`` (for example the file's first timestamp, then its name), and
+    each row gets its file's id as ``batch_id`` before ``action`` runs. The number of files per
+    micro-batch is kept in ``ledger`` after the action, so a replayed micro-batch gets the same
+    ids. The file source hands files over oldest first, so ids follow arrival order.
+    """
+
+    def run(df: DataFrame, micro_batch: int) -> None:
+        spark = df.sparkSession
+        seen = 0
+        if path_exists(spark, ledger.folder):
+            earlier = ledger.read(spark).where(F.col(ledger.column) < micro_batch)
+            seen = earlier.agg(F.sum("files")).first()[0] or 0
+        firsts = df.groupBy(file_col).agg(*[F.min(c).alias(f"_o{i}") for i, c in enumerate(order)])
+        ranked = firsts.select(
+            file_col,
+            (F.row_number().over(Window.orderBy(*[f"_o{i}" for i in range(len(order))], file_col))
+             - 1 + F.lit(seen)).cast("bigint").alias("batch_id"),
+        ).persist()
+        files = ranked.count()
+        ids = F.broadcast(ranked) if files <= BROADCAST_FILES_LIMIT else ranked
+        try:
+            action(df.join(ids, file_col), micro_batch)
+            ledger.write(spark.createDataFrame([(files,)], "files bigint"), micro_batch)
+        finally:
+            ranked.unpersist()
+
+    return run
+
+
 def in_order(*actions: BatchAction) -> BatchAction:
     """One ``foreachBatch`` function running ``actions`` in order on one persisted batch."""
 

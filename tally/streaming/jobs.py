@@ -24,8 +24,8 @@ from tally.plans.ads import rank_ads
 from tally.plans.topics import append_commits, next_positions
 from tally.sources.topics import decode_records
 from tally.streaming.batches import (
-    BatchTable, PartialCounts, batch_writer, in_order, merged_counts, preview, run_available,
-    transformed,
+    BatchTable, PartialCounts, batch_writer, in_order, merged_counts, per_file, preview,
+    run_available, transformed,
 )
 
 PREVIEW_ROWS = 10
@@ -182,6 +182,33 @@ def logged_batches_stream(stream: DataFrame, data: BatchTable, log: BatchTable,
     return run_available(batch_writer(stream, in_order(data.write, log_rows), checkpoint))
 
 
+def replay_files_stream(stream: DataFrame, table: BatchTable, ledger: BatchTable,
+                        checkpoint: str, order: Sequence[str] = ("sent_at",)) -> StreamingQuery:
+    """Copy a stream of stored files into ``table``, each row tagged with its file's logical
+    batch id (files numbered in ``order``); ``table`` and ``ledger`` are keyed by micro-batch."""
+    return run_available(batch_writer(stream, per_file(table.write, ledger, order), checkpoint))
+
+
+def preview_files_stream(stream: DataFrame, shown: BatchTable, ledger: BatchTable,
+                         checkpoint: str, order: Sequence[str] = ("sent_at",),
+                         rows: int = PREVIEW_ROWS) -> StreamingQuery:
+    """Show (and keep) up to ``rows`` rows of every stored file, each file a logical batch."""
+    action = per_file(preview(rows, shown, group="batch_id"), ledger, order)
+    return run_available(batch_writer(stream, action, checkpoint))
+
+
+def logged_files_stream(stream: DataFrame, data: BatchTable, log: BatchTable, ledger: BatchTable,
+                        checkpoint: str, order: Sequence[str] = ("sent_at",)) -> StreamingQuery:
+    """Per logical batch (one stored file): append its rows to ``data``, then one row
+    ``batch_id, file_name, lines`` to ``log``; a log row is written only after its data."""
+
+    def log_rows(df: DataFrame, micro_batch: int) -> None:
+        log.write(df.groupBy("batch_id", "file_name").agg(F.count(F.lit(1)).alias("lines")), micro_batch)
+
+    action = per_file(in_order(data.write, log_rows), ledger, order)
+    return run_available(batch_writer(stream, action, checkpoint))
+
+
 def per_file_ad_counts(lines: DataFrame, mode: str = FAIL) -> DataFrame:
     """``file_name, ad, clicks``: clicks per ad within each file."""
     return count_by_key(parse_clicks(lines, "line", mode, keep=("ad",)), ["file_name", "ad"], "clicks")

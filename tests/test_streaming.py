@@ -190,3 +190,21 @@ def test_archive_survives_a_crash_between_write_and_commit(spark, tmp_path):
     assert len(rows) == 12 and len({(r.partition, r.offset) for r in rows}) == 12
     positions = {r.partition: r.committed for r in stored_positions(read_store(spark, store)).collect()}
     assert positions == {0: 23, 1: 24}
+
+
+def test_files_are_numbered_as_logical_batches_across_micro_batches_and_restarts(spark, tmp_path):
+    folder, ck = str(tmp_path / "in"), str(tmp_path / "ck")
+    table = BatchTable(str(tmp_path / "out"), column="micro_batch")
+    ledger = BatchTable(str(tmp_path / "files"), column="micro_batch")
+    _stage(folder, TICKS[:3])
+
+    def stream():
+        return file_stream(spark, folder, SCHEMA, files_per_batch=2).withColumn(
+            "file_name", F.col("_metadata.file_path"))
+
+    jobs.replay_files_stream(stream(), table, ledger, ck, order=("ts",))
+    _stage(folder, TICKS, first=3)
+    jobs.replay_files_stream(stream(), table, ledger, ck, order=("ts",))
+    got = sorted((r.batch_id, r.value) for r in table.read(spark).collect())
+    # Files holding rows are numbered in order; the empty tick-2 file has none to number.
+    assert got == [(0, "a b a"), (1, "b c"), (2, "a"), (3, "c")]
