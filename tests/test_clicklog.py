@@ -59,3 +59,18 @@ def test_top_ads_plan_limits_rows_before_the_shuffle(spark):
     df = ads.rank_ads(ads.clicks(_log(spark, LINES)))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan and "Python" not in plan
+
+
+def test_field_count_equals_the_number_of_split_fields(spark):
+    import random
+
+    from pyspark.sql import functions as F
+
+    from tally.functions.clicklog import click_fields, field_count
+
+    rng = random.Random(4)
+    alphabet = [" ", " ", " ", "1", "p", "\t", "\r", "é", ""]
+    lines = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 14))) for _ in range(1000)]
+    df = spark.createDataFrame([(l,) for l in lines], "line string")
+    bad = df.where(field_count("line") != F.size(click_fields("line"))).count()
+    assert bad == 0
