@@ -42,3 +42,22 @@ def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
     development only; production streams should read a folder (:func:`line_stream`) or a broker.
     """
     return spark.readStream.format("socket").option("host", host).option("port", int(port)).load()
+
+
+# ISO-8601 with microseconds and offset, as JSON lines carry event times.
+JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
+def json_line_stream(spark: SparkSession, folder: str, schema: StructType | str,
+                     files_per_batch: int | None = None,
+                     timestamp_format: str = JSON_TIMESTAMP_FORMAT) -> DataFrame:
+    """Rows of the JSON-lines text files that appear in ``folder``, typed by ``schema``.
+
+    Text files that must carry more than the line itself (such as the time each line was sent)
+    hold one JSON object per line; escapes keep tabs, carriage returns and any Unicode exact.
+    """
+    reader = spark.readStream.schema(schema).option("timestampFormat", timestamp_format) \
+        .option("mode", "FAILFAST")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", int(files_per_batch))
+    return reader.json(folder)
