@@ -14,7 +14,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tally.functions.clicklog import FAIL, parse_clicks
 from tally.functions.decode import utf8_text
@@ -72,16 +72,23 @@ def window_word_counts(lines: DataFrame, time_col: str, length: int, slide: int,
 
 # ---- streaming queries -------------------------------------------------------------------
 
+def per_batch_writer(stream: DataFrame, fn: Callable[[DataFrame], DataFrame], table: BatchTable,
+                     checkpoint: str, shown: BatchTable | None = None,
+                     preview_rows: int = PREVIEW_ROWS) -> DataStreamWriter:
+    """The writer of :func:`per_batch`, to start with any trigger."""
+    actions = [table.write]
+    if preview_rows:
+        actions.append(preview(preview_rows, shown))
+    return batch_writer(stream, transformed(fn, in_order(*actions)), checkpoint)
+
+
 def per_batch(stream: DataFrame, fn: Callable[[DataFrame], DataFrame], table: BatchTable,
               checkpoint: str, shown: BatchTable | None = None,
               preview_rows: int = PREVIEW_ROWS) -> StreamingQuery:
     """Apply the batch function ``fn`` to every micro-batch and keep its result per batch,
     printing the first ``preview_rows`` rows of each batch's result (and keeping them in
     ``shown`` when given). Runs until the source is drained."""
-    actions = [table.write]
-    if preview_rows:
-        actions.append(preview(preview_rows, shown))
-    return run_available(batch_writer(stream, transformed(fn, in_order(*actions)), checkpoint))
+    return run_available(per_batch_writer(stream, fn, table, checkpoint, shown, preview_rows))
 
 
 def tick_word_count_stream(stream: DataFrame, time_col: str, seconds: int, partials: BatchTable,
