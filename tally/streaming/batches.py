@@ -35,6 +35,12 @@ class BatchTable:
 
     __call__ = write
 
+    def remove(self, spark: SparkSession, batch_id: int) -> None:
+        """Delete one batch's partition. Callers only remove partitions they wrote themselves."""
+        jvm = spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{self.column}={int(batch_id)}")
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
     def batch(self, spark: SparkSession, batch_id: int) -> DataFrame:
         """The rows written by one batch."""
         return spark.read.parquet(f"{self.folder}/{self.column}={int(batch_id)}")

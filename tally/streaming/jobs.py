@@ -138,17 +138,32 @@ def sliding_count_result(spark: SparkSession, partials: BatchTable, key: str,
 
 
 def running_count_stream(keys: DataFrame, key_cols: Sequence[str], snapshots: BatchTable,
-                         checkpoint: str, count_name: str = "count") -> StreamingQuery:
+                         checkpoint: str, count_name: str = "count",
+                         keep: int | None = 2) -> StreamingQuery:
     """Running count per key since the start, kept in the checkpointed state store; after
-    every batch the full snapshot of all keys is written."""
+    every batch the full snapshot of all keys is written.
+
+    With ``keep``, only the newest ``keep`` snapshots this run wrote are kept: older ones it
+    wrote are removed once a newer one is complete (snapshots of earlier runs are left alone).
+    """
     counts = keys.groupBy(*key_cols).agg(F.count(F.lit(1)).alias(count_name))
-    return run_available(batch_writer(counts, snapshots.write, checkpoint, "complete"))
+    written: list[int] = []
+
+    def write_snapshot(df: DataFrame, batch_id: int) -> None:
+        snapshots.write(df, batch_id)
+        if batch_id not in written:
+            written.append(batch_id)
+        while keep is not None and len(written) > keep:
+            snapshots.remove(df.sparkSession, written.pop(0))
+
+    return run_available(batch_writer(counts, write_snapshot, checkpoint, "complete"))
 
 
 def running_word_count_stream(lines: DataFrame, snapshots: BatchTable, checkpoint: str,
-                              text_col: str = "value", nonword: bool = False) -> StreamingQuery:
+                              text_col: str = "value", nonword: bool = False,
+                              keep: int | None = 2) -> StreamingQuery:
     words = lines.select(F.explode(_tokens(text_col, nonword)).alias("word"))
-    return running_count_stream(words, ["word"], snapshots, checkpoint)
+    return running_count_stream(words, ["word"], snapshots, checkpoint, keep=keep)
 
 
 def live_top_ads_stream(lines: DataFrame, snapshots: BatchTable, checkpoint: str,

@@ -55,7 +55,7 @@ def test_batch_running_and_sliding_counts_agree(spark, tmp_path):
     ticks = PartialCounts(str(tmp_path / "ticks"), jobs.TICK_KEYS)
     jobs.tick_word_count_stream(stream(), "ts", 3, ticks, str(tmp_path / "ck1"))
     snapshots = BatchTable(str(tmp_path / "snap"))
-    jobs.running_word_count_stream(stream(), snapshots, str(tmp_path / "ck2"))
+    jobs.running_word_count_stream(stream(), snapshots, str(tmp_path / "ck2"), keep=None)
     windows = PartialCounts(str(tmp_path / "win"), jobs.WINDOW_WORD_KEYS)
     jobs.sliding_word_count_stream(stream(), "ts", windows, str(tmp_path / "ck3"))
 

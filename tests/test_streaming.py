@@ -54,8 +54,9 @@ def test_running_snapshot_after_every_batch_and_restart(spark, tmp_path):
     query = jobs.running_word_count_stream(_stream(spark, folder), snapshots, ck)
     assert len(query.recentProgress) == 1  # exactly one batch follows the restart
     assert {r.word: r["count"] for r in snapshots.latest(spark).collect()} == {"a": 3, "b": 2, "c": 2}
+    # Each run keeps its newest two snapshots: batches 2 and 3 of the first run, batch 4 after.
     per_batch = snapshots.read(spark).groupBy("batch_id").agg(F.sum("count").alias("n")).collect()
-    assert sorted(r.n for r in per_batch) == [3, 5, 5, 6, 7]
+    assert sorted((r.batch_id, r.n) for r in per_batch) == [(2, 5), (3, 6), (4, 7)]
 
 
 def test_sliding_windows_of_twelve_seconds_every_three(spark, tmp_path):
