@@ -63,3 +63,21 @@ def test_tokenizers_stay_in_the_jvm(spark):
     df = spark.createDataFrame([("a b",)], "v string").select(F.explode(tokens_space("v")))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan
+
+
+def test_generated_texts_match_jvm_split_rules(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    alphabet = st.sampled_from([" ", "a", "Z", "_", "9", "\t", "\r", ".", "é", "你", "�"])
+    texts = st.lists(st.text(alphabet=alphabet, max_size=10), min_size=1, max_size=40)
+
+    @settings(max_examples=8, deadline=None)
+    @given(texts)
+    def check(batch):
+        got = _tokens(spark, batch)
+        for i, t in enumerate(batch):
+            assert got[i][0] == java_split(t, " ")
+            assert got[i][1] == java_split(t, r"[^A-Za-z0-9_]")
+
+    check()
