@@ -139,16 +139,18 @@ def typed_clicks(lines: DataFrame) -> DataFrame:
 
 def hourly_clicks(clicks_df: DataFrame) -> DataFrame:
     """Clicks per province and hour of their own timestamp (UTC hours), late lines included."""
-    return count_by_key(
-        clicks_df.select("province", F.date_trunc("hour", "ts").alias("hour")),
-        ["province", "hour"], "clicks")
+    # Hours are cut on epoch seconds, so they are UTC hours whatever the session time zone.
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("ts") / 3600) * 3600)
+    return count_by_key(clicks_df.select("province", hour.alias("hour")),
+                        ["province", "hour"], "clicks")
 
 
 def late_click_lines(clicks_df: DataFrame) -> DataFrame:
     """Per log file: its hour (from a name ending ``-YYYYMMDDHH.log``, else null), its typed
     lines, the lines stamped before that hour, and the largest such lag in milliseconds."""
     hour_text = F.regexp_extract("file_name", FILE_HOUR, 1)
-    file_hour = F.when(hour_text != "", F.to_timestamp(hour_text, "yyyyMMddHH"))
+    file_hour = F.when(hour_text != "",
+                       F.to_timestamp(F.concat(hour_text, F.lit("Z")), "yyyyMMddHHX"))
     lag_ms = (F.unix_millis(F.col("file_hour")) - F.unix_millis("ts"))
     late = F.col("ts") < F.col("file_hour")
     return clicks_df.select("file_name", "ts", file_hour.alias("file_hour")).groupBy(
