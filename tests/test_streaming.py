@@ -209,3 +209,25 @@ def test_files_are_numbered_as_logical_batches_across_micro_batches_and_restarts
     got = sorted((r.batch_id, r.value) for r in table.read(spark).collect())
     # Files holding rows are numbered in order; the empty tick-2 file has none to number.
     assert got == [(0, "a b a"), (1, "b c"), (2, "a"), (3, "c")]
+
+
+def test_json_line_stream_keeps_values_and_microsecond_times(spark, tmp_path):
+    import json
+
+    from tally.streaming.sources import json_line_stream
+
+    folder = tmp_path / "inbox"
+    folder.mkdir()
+    # Lines made up for the test, with white space and letters that must come back exactly.
+    rows = [("a \r", "2024-03-01T00:00:00.000001Z"), ("\ttab  é 你", "2024-03-01T23:59:59.999999Z"), ("", "2024-03-02T00:00:00.000000Z")]
+    with open(folder / "f.json", "w", encoding="utf-8", newline="") as out:
+        for value, sent in rows:
+            out.write(json.dumps({"value": value, "sent_at": sent}, ensure_ascii=False) + "\n")
+    table = BatchTable(str(tmp_path / "out"))
+    jobs.replay_stream(json_line_stream(spark, str(folder), "value string, sent_at timestamp"),
+                       table, str(tmp_path / "ck"))
+    got = sorted(tuple(r) for r in table.read(spark).select("value", F.unix_micros("sent_at")).collect())
+    epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    expected = sorted((v, (dt.datetime.fromisoformat(s.replace("Z", "+00:00")) - epoch) // dt.timedelta(microseconds=1))
+                      for v, s in rows)
+    assert got == expected
