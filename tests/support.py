@@ -7,11 +7,17 @@ import decimal
 import glob
 import math
 import os
+import time
 from collections import Counter
 
 import duckdb
 from pyspark.sql import Row, SparkSession
 
+# Collected timestamps become naive datetimes in the process's zone; pin it to UTC, the zone
+# the sessions and the reference SQL use.
+os.environ["TZ"] = "UTC"
+time.tzset()
+
 
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
