@@ -5,8 +5,8 @@ overlap of two sets is the sum of their overlaps in each fragment:
 
 1. Texts with equal sets become one set. Shingles that many texts share are counted.
 2. The first fragment of a set is its prefix: two similar sets must share some of it, and enough of
-   it. Sets that stand under the same prefix shingle are compared with the least of them, and
-   similar ones form components.
+   it. Sets that stand under the same prefix shingle are compared with a leader among them, and
+   similar ones form components. This is repeated with other leaders while it links many sets.
 3. Where a shingle still joins different components, all pairs across them are compared as well, so
    no link is lost, while the copies in a large group are never paired with each other.
 4. Compared sets meet fragment by fragment, each fragment counts its own part of the overlap, and
@@ -19,6 +19,7 @@ A null text has an empty set, which is linked with nothing.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +40,11 @@ COUNTED_AT_ONCE = 4_000_000
 #: at the very end; at most ``MAX_FREQUENT`` of them, which bounds what every task must know.
 FREQUENT = 30
 MAX_FREQUENT = 1_000_000
+PREFIX_SCHEMA = "shingle bigint, set_id bigint, n int, place int, familiar int, frequent boolean"
+#: Leaders that the sets of a group meet per turn, and the share of compared sets, as one in so many,
+#: that a turn must link for another to follow.
+LEADERS = 8
+WORTHWHILE = 10
 #: Sets whose ids every task may know; beyond that they are joined by shuffling.
 MAX_BROADCAST = 2_000_000
 
@@ -99,7 +105,12 @@ def _frequent_shingles(survey: DataFrame) -> np.ndarray:
 
 
 def _prefixes(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """(shingle, set_id, n, frequent): the prefix of every set, at most once per task."""
+    """(shingle, set_id, n, place, familiar, frequent): the prefix of every set, at most once per
+    task, with each shingle's place in it.
+
+    ``familiar`` says how many in a thousand of the set's shingles are frequent. Of a large group of
+    near copies, the text that the others were made from has the highest value.
+    """
     order = np.argsort(frequent)
     known = texts.sparkSession.sparkContext.broadcast((frequent[order], order))
 
@@ -124,7 +135,8 @@ def _prefixes(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
                 if len(rare) < size:
                     last = np.flatnonzero(rank >= 0)
                     rare = np.concatenate([rare, last[np.argsort(rank[last])][: size - len(rare)]])
-                made.append((own[rare], rank[rare] >= 0, key, len(own)))
+                familiar = 1000 * np.count_nonzero(rank >= 0) // len(own)
+                made.append((own[rare], rank[rare] >= 0, key, len(own), familiar))
             if made:
                 lengths = [len(m[0]) for m in made]
                 yield pa.RecordBatch.from_arrays(
@@ -132,13 +144,15 @@ def _prefixes(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
                         pa.array(np.concatenate([m[0] for m in made])),
                         pa.array(np.repeat(np.array([m[2] for m in made], np.int64), lengths)),
                         pa.array(np.repeat(np.array([m[3] for m in made], np.int32), lengths)),
+                        pa.array(np.concatenate([np.arange(n, dtype=np.int32) for n in lengths])),
+                        pa.array(np.repeat(np.array([m[4] for m in made], np.int32), lengths)),
                         pa.array(np.concatenate([m[1] for m in made])),
                     ],
-                    names=["shingle", "set_id", "n", "frequent"],
+                    names=["shingle", "set_id", "n", "place", "familiar", "frequent"],
                 )
 
     return texts.select("text").mapInArrow(
-        work, "shingle bigint, set_id bigint, n int, frequent boolean"
+        work, PREFIX_SCHEMA
     )
 
 
@@ -167,17 +181,17 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from last.to_batches()
 
 
-def _may_be_similar(common: Column, n: Column, m: Column) -> Column:
-    """Whether sets of sizes n and m with so many common prefix shingles can be similar.
+def _least_common(n: Column, m: Column) -> Column:
+    """How many prefix shingles similar sets of sizes n and m have in common at least.
 
-    All shingles that the set whose prefix ends first shares with the other are in ``common`` or
-    behind its prefix.
+    Whatever else the set whose prefix ends first shares with the other lies behind its prefix.
     """
-    behind = F.greatest(n - prefix_size_column(n), m - prefix_size_column(m))
-    return (
-        (100 * F.least(n, m) >= SIMILAR * F.greatest(n, m))
-        & ((100 + SIMILAR) * (common + behind) >= SIMILAR * (n + m))
-    )
+    overlap = F.ceil(SIMILAR * (n + m) / F.lit(100 + SIMILAR))
+    return overlap - F.greatest(n - prefix_size_column(n), m - prefix_size_column(m))
+
+
+def _sizes_fit(n: Column, m: Column) -> Column:
+    return 100 * F.least(n, m) >= SIMILAR * F.greatest(n, m)
 
 
 def prefix_size_column(n: Column) -> Column:
@@ -271,47 +285,71 @@ def _similar(pairs: DataFrame, texts: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
-def _to_least_set(shared: DataFrame) -> DataFrame:
-    """Each set with one other that has most of its prefix in common, among the least sets under
-    its shingles."""
-    least = shared.groupBy("shingle").agg(F.min(F.struct("set_id", "n")).alias("least"))
+def _open_shingles(shared: DataFrame, components: DataFrame | None) -> DataFrame:
+    """The rows of the shingles whose sets lie in different components, with the component."""
+    if components is None:
+        placed = shared.withColumn("component", F.col("set_id"))
+    else:
+        known = components.withColumnRenamed("node", "set_id")
+        placed = shared.join(known, "set_id", "left").select(
+            *shared.columns, F.coalesce("component", "set_id").alias("component")
+        )
+    mixed = (
+        placed.groupBy("shingle")
+        .agg(F.min("component").alias("first"), F.max("component").alias("last"))
+        .filter("first < last")
+    )
+    return placed.join(mixed.select("shingle"), "shingle")
+
+
+def _to_leaders(shingles: DataFrame, turn: int) -> DataFrame:
+    """Each set with the one that it has most in common with, among the leaders of its shingles.
+
+    The first leader of a shingle is its most familiar set. Later ones are drawn by hash, up to
+    ``LEADERS`` a turn in a large group, with better chances for familiar sets.
+    """
+    chance = F.pmod(F.xxhash64("set_id", F.pmod("shingle", F.lit(LEADERS)), F.lit(turn)), F.lit(1000))
+    weight = F.col("familiar") * (chance if turn else 1)
+    leaders = shingles.groupBy("shingle").agg(
+        F.max(F.struct(weight.alias("weight"), "set_id", "n", "component")).alias("leader")
+    )
+    pairs = shingles.join(leaders, "shingle").filter("component <> leader.component")
+    n, m = F.col("n"), F.col("m")
     return (
-        shared.join(least, "shingle")
-        .filter("set_id <> least.set_id")
-        .groupBy(F.col("set_id").alias("a"), F.col("least.set_id").alias("b"))
-        .agg(F.first("n").alias("n"), F.first("least.n").alias("m"), F.count("*").alias("common"))
-        .filter(_may_be_similar(F.col("common"), F.col("n"), F.col("m")))
+        pairs.groupBy(F.col("set_id").alias("a"), F.col("leader.set_id").alias("b"))
+        .agg(F.first("n").alias("n"), F.first("leader.n").alias("m"), F.count("*").alias("common"))
+        .filter(_sizes_fit(n, m) & (F.col("common") >= _least_common(n, m)))
         .groupBy("a")
         .agg(F.max_by(F.struct("b", "n", "m"), F.struct("common", "b")).alias("best"))
         .select("a", "best.*")
     )
 
 
-def _across(shared: DataFrame, components: DataFrame) -> DataFrame:
-    """All pairs of sets of different components that have enough of their prefixes in common."""
-    placed = shared.join(components.withColumnRenamed("node", "set_id"), "set_id", "left").select(
-        "shingle", "set_id", "n", F.coalesce("component", "set_id").alias("component")
-    )
-    mixed = (
-        placed.groupBy("shingle")
-        .agg(F.min("component").alias("first"), F.max("component").alias("last"))
-        .filter("first < last")
-    )
-    open_ = stored(placed.join(mixed.select("shingle"), "shingle"), "open-shingles")
-    other = open_.select(
-        "shingle",
-        F.col("set_id").alias("b"),
-        F.col("n").alias("m"),
-        F.col("component").alias("other_component"),
+def _across(shingles: DataFrame) -> DataFrame:
+    """All pairs of sets of different components whose prefixes can have enough in common.
+
+    Of the ``least`` shingles that two prefixes must share, the first half has room for the other
+    half behind it, so only shingles with that much room are joined, and half of them must be found.
+    """
+    one, other = shingles.alias("one"), shingles.alias("other")
+    n, m = F.col("one.n"), F.col("other.n")
+    room = F.least(
+        prefix_size_column(n) - F.col("one.place"), prefix_size_column(m) - F.col("other.place")
     )
+    least = _least_common(n, m)
+    half = F.ceil(least / F.lit(2))
     return (
-        open_.withColumnRenamed("set_id", "a")
-        .join(other, "shingle")
-        .filter("component < other_component")
-        .filter(100 * F.least("n", "m") >= SIMILAR * F.greatest("n", "m"))
-        .groupBy("a", "b")
-        .agg(F.first("n").alias("n"), F.first("m").alias("m"), F.count("*").alias("common"))
-        .filter(_may_be_similar(F.col("common"), F.col("n"), F.col("m")))
+        one.join(
+            other,
+            (F.col("one.shingle") == F.col("other.shingle"))
+            & (F.col("one.component") < F.col("other.component"))
+            & _sizes_fit(n, m)
+            & (room > least - half),
+        )
+        .groupBy(F.col("one.set_id").alias("a"), F.col("other.set_id").alias("b"))
+        .agg(F.first(n).alias("n"), F.first(m).alias("m"), F.max(half).alias("half"),
+             F.count("*").alias("common"))
+        .filter("common >= half")
         .select("a", "b", "n", "m")
     )
 
@@ -336,13 +374,20 @@ def link_similar(rows: DataFrame) -> DataFrame:
         _prefixes(texts, _frequent_shingles(survey))
         .repartition(dealt)
         .sortWithinPartitions("shingle", "set_id")
-        .mapInArrow(_shared, "shingle bigint, set_id bigint, n int, frequent boolean")
+        .mapInArrow(_shared, PREFIX_SCHEMA)
         .drop("frequent"),
         "shared-shingles",
     )
-    links = stored(_similar(stored(_to_least_set(shared), "pairs"), texts, sets), "links")
-    more = _similar(stored(_across(shared, connected_components(links)), "pairs"), texts, sets)
-    components = connected_components(links.union(more))
+    links, components = None, None
+    for turn in count():
+        pairs = stored(_to_leaders(_open_shingles(shared, components), turn), "pairs")
+        found = stored(_similar(pairs, texts, sets), "links")
+        links = found if links is None else links.union(found)
+        components = connected_components(links)
+        if found.count() * WORTHWHILE <= pairs.count():
+            break
+    rest = stored(_across(stored(_open_shingles(shared, components), "open-shingles")), "pairs")
+    components = connected_components(links.union(_similar(rest, texts, sets)))
 
     placed = sets.join(components.withColumnRenamed("node", "set_id"), "set_id", "left")
     smallest = placed.filter("component is not null").groupBy("component").agg(
