@@ -29,7 +29,8 @@ def split_tokens(text: Column | str, separator: str, drop_empty: bool = False) -
     if separator == SPACE:
         body = F.rtrim(text)  # trims U+0020 only, without a regex
     else:
-        body = F.regexp_replace(text, f"(?:{separator})+\\z", "")
+        # only a separator that follows none can begin the trailing run, so each run is tried once
+        body = F.regexp_replace(text, f"(?<!{separator})(?:{separator})+\\z", "")
     tokens = (
         F.when(text == "", F.array(F.lit("")))
         .when(body == "", F.array().cast("array<string>"))

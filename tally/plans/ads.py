@@ -82,11 +82,15 @@ GOOD = "good"
 BAD = "bad"
 
 
+#: The last millisecond that a timestamp, which counts microseconds, can hold.
+MAX_MILLIS = (2**63 - 1) // 1000
+
+
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Every line with a status: good lines typed, bad lines kept whole with a reason.
 
     A line is good when it has at least five fields and field 0 is 1 to 18 ASCII digits
-    (epoch milliseconds).
+    (epoch milliseconds). Milliseconds beyond the range of a timestamp give a null ``ts``.
     """
     # Split once in its own projection: inside the conditional columns below the split would
     # not be shared and would run once per field.
@@ -95,11 +99,12 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     f = F.col("_f")
     ts_text = F.get(f, 0)
     reason = F.when(F.col("_n") < 5, F.lit("fewer than 5 fields")).when(
-        ~ts_text.rlike("^[0-9]{1,18}$"), F.lit("timestamp is not 1 to 18 digits"))
+        ~ts_text.rlike("^[0-9]{1,18}\\z"), F.lit("timestamp is not 1 to 18 digits"))
     staged = split.withColumn("reason", reason)
     good = F.col("reason").isNull()
+    millis = F.when(good, ts_text).cast("bigint")
     return staged.select(
-        F.when(good, F.timestamp_millis(ts_text.cast("bigint"))).alias("ts"),
+        F.timestamp_millis(F.when(good & (millis <= MAX_MILLIS), millis)).alias("ts"),
         *[F.when(good, F.get(f, i)).alias(name) for i, name in
           [(1, "province"), (2, "city"), (3, "user"), (4, "ad")]],
         "file_name",
@@ -129,7 +134,7 @@ GOOD_COLUMNS = ["ts", "province", "city", "user", "ad", "file_name"]
 BAD_COLUMNS = ["file_name", "line", "reason"]
 
 
-FILE_HOUR = r"-([0-9]{10})\.log$"
+FILE_HOUR = r"-([0-9]{10})\.log\z"
 
 
 def typed_clicks(lines: DataFrame) -> DataFrame:
@@ -150,7 +155,7 @@ def late_click_lines(clicks_df: DataFrame) -> DataFrame:
     lines, the lines stamped before that hour, and the largest such lag in milliseconds."""
     hour_text = F.regexp_extract("file_name", FILE_HOUR, 1)
     file_hour = F.when(hour_text != "",
-                       F.to_timestamp(F.concat(hour_text, F.lit("Z")), "yyyyMMddHHX"))
+                       F.try_to_timestamp(F.concat(hour_text, F.lit("Z")), F.lit("yyyyMMddHHX")))
     lag_ms = (F.unix_millis(F.col("file_hour")) - F.unix_millis("ts"))
     late = F.col("ts") < F.col("file_hour")
     return clicks_df.select("file_name", "ts", file_hour.alias("file_hour")).groupBy(

@@ -22,7 +22,7 @@ from tally.functions.decode import utf8_text
 from tally.operators.aggregates import count_by_key
 from tally.operators.ranking import top_n_per_group
 from tally.operators.udaf import mean_by_sql, register_mean
-from tally.session import path_exists, run_dir
+from tally.session import path_exists, run_dir, shared_dir
 from tally.sources.tables import read_table
 from tally.sources.topics import decode_records
 
@@ -69,6 +69,7 @@ def read_from(records: DataFrame, starts: DataFrame) -> DataFrame:
     The starts are therefore checkpointed (computed once, lineage cut), counted, and broadcast
     when within ``BROADCAST_STARTS_LIMIT`` rows, so the records are filtered where they are read.
     """
+    shared_dir(starts.sparkSession)  # names the checkpoint folder if the session has none yet
     starts = starts.select(*PARTITION_KEY, "start_offset").checkpoint()
     if starts.count() <= BROADCAST_STARTS_LIMIT:
         starts = F.broadcast(starts)

@@ -20,11 +20,12 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 def shared_dir(spark: SparkSession) -> str:
     """The session's shared checkpoint folder, made and registered for local sessions only."""
     path = spark.conf.get(CHECKPOINT_KEY, None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
     if path:
         return path.rstrip("/")
     master = spark.sparkContext.master
+    path = spark.sparkContext.getCheckpointDir()
+    if path:
+        return as_local(path).rstrip("/") if master.startswith("local") else path.rstrip("/")
     if not master.startswith("local"):
         raise RuntimeError(
             f"{CHECKPOINT_KEY} is not set; name a folder on shared storage for this cluster"

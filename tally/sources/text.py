@@ -2,10 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.session import as_local
+
+def relative_path(spark: SparkSession, folder: str) -> Column:
+    """The path of each row's source file below ``folder``, as the file system names it."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    root = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path)
+    # Spark reports URIs. Of their escapes, decoding would also turn a plus sign into a space.
+    escaped = F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))
+    name = F.regexp_replace(F.url_decode(escaped), "^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
+    return F.substring(name, len(root.toUri().getPath().rstrip("/")) + 2, 2**31 - 1)
 
 
 def scan_text(spark: SparkSession, folder: str, line_col: str = "value") -> DataFrame:
@@ -15,17 +24,12 @@ def scan_text(spark: SparkSession, folder: str, line_col: str = "value") -> Data
     empty line is a row with ''. ``file_name`` is the path relative to ``folder``. Files are
     split across tasks by Spark's file source, so a folder of any size scans in parallel.
     """
-    root = as_local(folder).rstrip("/") + "/"
-    path = F.col("_metadata.file_path")
-    relative = F.expr(
-        f"substr(_metadata.file_path, instr(_metadata.file_path, '{root}') + {len(root)})"
-    )
     df = (
         spark.read.option("lineSep", "\n")
         .option("recursiveFileLookup", "true")
         .text(folder)
     )
-    return df.select(F.col("value").alias(line_col), F.when(path.isNotNull(), relative).alias("file_name"))
+    return df.select(F.col("value").alias(line_col), relative_path(spark, folder).alias("file_name"))
 
 
 def write_text(df: DataFrame, folder: str, column: str = "value") -> None:

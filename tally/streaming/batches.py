@@ -8,6 +8,7 @@ given, on one persisted copy of the batch.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -72,6 +73,44 @@ class BatchTable:
         return older.where(F.col(self.column) == newest).drop(self.column)
 
 
+def stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that a streaming query keeps for as long as its checkpoint exists."""
+    return json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
+
+
+class RecordArchive:
+    """A parquet table that holds every record once, identified by ``keys``.
+
+    Each batch has a partition of its own, named for the streaming query and the batch, so only a
+    replay of that batch replaces it. Records that other batches have archived, such as those of an
+    earlier query over the same topic, are left out. ``position`` is the key that rises within a
+    batch; only archived records in its range are read for that.
+    """
+
+    def __init__(self, folder: str, keys: Sequence[str] = ("topic", "partition", "offset"),
+                 position: str = "offset"):
+        self.folder = folder.rstrip("/")
+        self.keys = list(keys)
+        self.position = position
+
+    def _part(self, stream: str, batch_id: int) -> str:
+        return f"{self.folder}/stream={stream}/batch_id={int(batch_id)}"
+
+    def merge(self, records: DataFrame, stream: str, batch_id: int) -> None:
+        """Archive those of a batch's records that no other batch holds."""
+        spark = records.sparkSession
+        records = records.dropDuplicates(self.keys)
+        if path_exists(spark, self.folder):
+            first, last = records.agg(F.min(self.position), F.max(self.position)).first()
+            own = (F.col("stream") == stream) & (F.col("batch_id") == batch_id)
+            known = self.read(spark).where(~own & F.col(self.position).between(first, last))
+            records = records.join(known.select(*self.keys), self.keys, "left_anti")
+        records.write.mode("overwrite").parquet(self._part(stream, batch_id))
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return spark.read.parquet(self.folder)
+
+
 class PartialCounts(BatchTable):
     """Per-batch partial counts, merged on read, with optional compaction.
 

@@ -24,8 +24,8 @@ from tally.plans.ads import rank_ads
 from tally.plans.topics import append_commits, next_positions
 from tally.sources.topics import decode_records
 from tally.streaming.batches import (
-    BatchTable, PartialCounts, batch_writer, in_order, merged_counts, per_file, preview,
-    run_available, transformed,
+    BatchTable, PartialCounts, RecordArchive, batch_writer, in_order, merged_counts,
+    per_file, preview, run_available, stream_id, transformed,
 )
 
 PREVIEW_ROWS = 10
@@ -251,24 +251,24 @@ def queue_replay_stream(stream: DataFrame, counts: BatchTable, shown: BatchTable
     return run_available(batch_writer(stream, action, checkpoint))
 
 
-def archive_stream(records: DataFrame, archive: BatchTable, offsets_store: str, group: str,
+def archive_stream(records: DataFrame, archive: RecordArchive, offsets_store: str, group: str,
                    checkpoint: str,
                    before_commit: Callable[[int], None] | None = None) -> StreamingQuery:
     """Archive decoded records, then commit the batch's next offsets for ``group``.
 
-    A batch replayed after a failure between the two steps overwrites its own archive
-    partition, so the archive holds each record once; the commit log is append-only and read
-    with ``max``, so a repeated commit is harmless.
+    A batch replayed after a failure between the two steps replaces its own part of the archive,
+    and a query with a new checkpoint adds only what is missing, so the archive holds each record
+    once. The commit log is append-only and read with ``max``, so a repeated commit is harmless.
     """
 
     def archive_then_commit(df: DataFrame, batch_id: int) -> None:
-        archive.write(decode_records(df, keep_timestamp=True), batch_id)
+        df.persist()
+        records = decode_records(df, keep_timestamp=True)
+        archive.merge(records, stream_id(df.sparkSession, checkpoint), batch_id)
         if before_commit is not None:
             before_commit(batch_id)
-        # Positions come from what was archived: the source is read once per batch, and a
-        # commit can never cover a record the archive does not hold.
-        written = archive.batch(df.sparkSession, batch_id)
-        append_commits(next_positions(written, group), offsets_store)
+        append_commits(next_positions(df, group), offsets_store)
+        df.unpersist()
 
     return run_available(batch_writer(records, archive_then_commit, checkpoint))
 

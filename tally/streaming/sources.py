@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tally.session import as_local
+from tally.sources.text import relative_path
 
 
 def file_stream(spark: SparkSession, folder: str, schema: StructType | str, fmt: str = "parquet",
@@ -28,11 +28,7 @@ def line_stream(spark: SparkSession, folder: str, files_per_batch: int | None =
     reader = spark.readStream.format("text").option("lineSep", "\n")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", int(files_per_batch))
-    root = as_local(folder).rstrip("/") + "/"
-    relative = F.expr(
-        f"substr(_metadata.file_path, instr(_metadata.file_path, '{root}') + {len(root)})"
-    )
-    return reader.load(folder).select("value", relative.alias("file_name"))
+    return reader.load(folder).select("value", relative_path(spark, folder).alias("file_name"))
 
 
 def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:

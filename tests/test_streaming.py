@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from tally.streaming import jobs
-from tally.streaming.batches import BatchTable
+from tally.streaming.batches import BatchTable, RecordArchive
 from tally.streaming.sources import file_stream, line_stream
 
 T0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
@@ -178,7 +178,7 @@ def test_archive_survives_a_crash_between_write_and_commit(spark, tmp_path):
             crashed.append(batch_id)
             raise RuntimeError("crash before commit")
 
-    archive, store, ck = BatchTable(str(tmp_path / "archive")), str(tmp_path / "offsets"), str(tmp_path / "ck")
+    archive, store, ck = RecordArchive(str(tmp_path / "archive")), str(tmp_path / "offsets"), str(tmp_path / "ck")
     def stream():
         return file_stream(spark, str(folder), RECORD_SCHEMA, files_per_batch=1)
 
@@ -191,6 +191,9 @@ def test_archive_survives_a_crash_between_write_and_commit(spark, tmp_path):
     assert len(rows) == 12 and len({(r.partition, r.offset) for r in rows}) == 12
     positions = {r.partition: r.committed for r in stored_positions(read_store(spark, store)).collect()}
     assert positions == {0: 23, 1: 24}
+    # a query with a new checkpoint reads everything again and adds only what is new
+    jobs.archive_stream(stream(), archive, store, "g", str(tmp_path / "ck2"))
+    assert archive.read(spark).count() == 12
 
 
 def test_files_are_numbered_as_logical_batches_across_micro_batches_and_restarts(spark, tmp_path):
