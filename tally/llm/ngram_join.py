@@ -45,6 +45,8 @@ PREFIX_SCHEMA = "shingle bigint, set_id bigint, n int, place int, familiar int,
 #: that a turn must link for another to follow.
 LEADERS = 8
 WORTHWHILE = 10
+#: The part, as one in so many, of the shingles that two prefixes must share that is looked for.
+FIRST_COMMON = 4
 #: Sets whose ids every task may know; beyond that they are joined by shuffling.
 MAX_BROADCAST = 2_000_000
 
@@ -285,15 +287,12 @@ def _similar(pairs: DataFrame, texts: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
-def _open_shingles(shared: DataFrame, components: DataFrame | None) -> DataFrame:
-    """The rows of the shingles whose sets lie in different components, with the component."""
-    if components is None:
-        placed = shared.withColumn("component", F.col("set_id"))
-    else:
-        known = components.withColumnRenamed("node", "set_id")
-        placed = shared.join(known, "set_id", "left").select(
-            *shared.columns, F.coalesce("component", "set_id").alias("component")
-        )
+def _open_shingles(shingles: DataFrame, components: DataFrame) -> DataFrame:
+    """The rows of the shingles whose sets still lie in different components."""
+    known = components.withColumnRenamed("node", "set_id")
+    placed = shingles.drop("component").join(known, "set_id", "left").withColumn(
+        "component", F.coalesce("component", "set_id")
+    )
     mixed = (
         placed.groupBy("shingle")
         .agg(F.min("component").alias("first"), F.max("component").alias("last"))
@@ -328,8 +327,8 @@ def _to_leaders(shingles: DataFrame, turn: int) -> DataFrame:
 def _across(shingles: DataFrame) -> DataFrame:
     """All pairs of sets of different components whose prefixes can have enough in common.
 
-    Of the ``least`` shingles that two prefixes must share, the first half has room for the other
-    half behind it, so only shingles with that much room are joined, and half of them must be found.
+    Of the ``least`` shingles that two prefixes must share, the first few have room for all the
+    others behind them, so only shingles with that much room are joined, and so few must be found.
     """
     one, other = shingles.alias("one"), shingles.alias("other")
     n, m = F.col("one.n"), F.col("other.n")
@@ -337,19 +336,19 @@ def _across(shingles: DataFrame) -> DataFrame:
         prefix_size_column(n) - F.col("one.place"), prefix_size_column(m) - F.col("other.place")
     )
     least = _least_common(n, m)
-    half = F.ceil(least / F.lit(2))
+    few = F.ceil(least / F.lit(FIRST_COMMON))
     return (
         one.join(
             other,
             (F.col("one.shingle") == F.col("other.shingle"))
             & (F.col("one.component") < F.col("other.component"))
             & _sizes_fit(n, m)
-            & (room > least - half),
+            & (room > least - few),
         )
         .groupBy(F.col("one.set_id").alias("a"), F.col("other.set_id").alias("b"))
-        .agg(F.first(n).alias("n"), F.first(m).alias("m"), F.max(half).alias("half"),
+        .agg(F.first(n).alias("n"), F.first(m).alias("m"), F.max(few).alias("few"),
              F.count("*").alias("common"))
-        .filter("common >= half")
+        .filter("common >= few")
         .select("a", "b", "n", "m")
     )
 
@@ -378,15 +377,16 @@ def link_similar(rows: DataFrame) -> DataFrame:
         .drop("frequent"),
         "shared-shingles",
     )
-    links, components = None, None
+    links, open_ = None, shared.withColumn("component", F.col("set_id"))
     for turn in count():
-        pairs = stored(_to_leaders(_open_shingles(shared, components), turn), "pairs")
+        pairs = stored(_to_leaders(open_, turn), "pairs")
         found = stored(_similar(pairs, texts, sets), "links")
         links = found if links is None else links.union(found)
-        components = connected_components(links)
+        # components only grow, so a shingle whose sets have met needs no further look
+        open_ = stored(_open_shingles(open_, connected_components(links)), "open-shingles")
         if found.count() * WORTHWHILE <= pairs.count():
             break
-    rest = stored(_across(stored(_open_shingles(shared, components), "open-shingles")), "pairs")
+    rest = stored(_across(open_), "pairs")
     components = connected_components(links.union(_similar(rest, texts, sets)))
 
     placed = sets.join(components.withColumnRenamed("node", "set_id"), "set_id", "left")
