@@ -56,3 +56,21 @@ def parse_clicks(df: DataFrame, line_col: str = "line", mode: str = FAIL,
     return fields.select(
         *others, *[F.get(F.col("_fields"), FIELDS.index(name)).alias(name) for name in keep]
     )
+
+
+def clean_ads(clicks: DataFrame) -> DataFrame:
+    """``ad`` without the carriage returns that some servers leave at the end of a line."""
+    return clicks.withColumn("ad", F.rtrim("ad", F.lit("\r")))
+
+
+#: Field 0 of a click with a time: epoch milliseconds.
+MILLISECONDS = "^[0-9]{1,18}\\z"
+
+
+def timed_clicks(df: DataFrame, keep: tuple[str, ...] = ("user", "ad")) -> DataFrame:
+    """``ms`` (epoch milliseconds), the click fields in ``keep`` and ``df``'s other columns.
+
+    Lines with fewer than five fields or another field 0 are left out.
+    """
+    parsed = parse_clicks(df, "line", SKIP, ("ts", *keep)).where(F.col("ts").rlike(MILLISECONDS))
+    return parsed.withColumn("ts", F.col("ts").cast("bigint")).withColumnRenamed("ts", "ms")

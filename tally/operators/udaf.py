@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
+from tally.operators.mergeable import check_name
 from tally.session import ship_package
 
 BUFFER_COLUMNS = ("buf_sum", "buf_count")
@@ -43,9 +44,7 @@ def register_mean(spark: SparkSession, name: str) -> str:
     ``name`` must not be a built-in function name: this aggregate never replaces ``avg``.
     """
     ship_package(spark)
-    builtins = {r[0].lower() for r in spark.sql("SHOW SYSTEM FUNCTIONS").collect()}
-    if name.lower() in builtins:
-        raise ValueError(f"{name} is a built-in function; choose another name")
+    check_name(spark, name)
     spark.udf.register(name, F.pandas_udf(_merge_evaluate, DoubleType()))
     return name
 

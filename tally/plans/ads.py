@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.functions.clicklog import FAIL, SKIP, click_fields, field_count, parse_clicks
+from tally.functions.clicklog import (
+    FAIL, MILLISECONDS, SKIP, click_fields, field_count, parse_clicks,
+)
 from tally.operators.aggregates import count_by_key
 from tally.operators.ranking import collect_struct, sorted_struct_list, top_n, top_n_per_group
 from tally.operators.sketches import distinct_estimate, heavy_hitters
@@ -99,7 +101,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     f = F.col("_f")
     ts_text = F.get(f, 0)
     reason = F.when(F.col("_n") < 5, F.lit("fewer than 5 fields")).when(
-        ~ts_text.rlike("^[0-9]{1,18}\\z"), F.lit("timestamp is not 1 to 18 digits"))
+        ~ts_text.rlike(MILLISECONDS), F.lit("timestamp is not 1 to 18 digits"))
     staged = split.withColumn("reason", reason)
     good = F.col("reason").isNull()
     millis = F.when(good, ts_text).cast("bigint")

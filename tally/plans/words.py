@@ -87,6 +87,33 @@ def word_count_files(spark: SparkSession, input_path: str, output_path: str) ->
     return word_count(spark, read_lines(spark, input_path), output_path)
 
 
+def word_index(lines: DataFrame) -> DataFrame:
+    """For every word and file the numbers of the lines that hold it, ascending, each once.
+
+    Words are the non-empty pieces between single spaces. Null lines have none.
+    """
+    pieces = F.array_distinct(F.array_remove(F.split("value", " "), ""))
+    found = lines.select(F.explode(pieces).alias("word"), "file_name", "line_no")
+    return found.groupBy("word", "file_name").agg(
+        F.array_sort(F.collect_set("line_no")).alias("lines"))
+
+
+def write_word_index(lines: DataFrame, folder: str) -> DataFrame:
+    """Write the index into the new folder ``folder``, sorted by word across and within its files.
+
+    The files' statistics then tell where a word can be, so :func:`look_up` skips all others.
+    """
+    index = word_index(lines)
+    index.repartitionByRange("word", "file_name").sortWithinPartitions("word", "file_name") \
+        .write.parquet(folder)
+    return lines.sparkSession.read.schema(index.schema).parquet(folder)
+
+
+def look_up(index: DataFrame, word: str) -> DataFrame:
+    """The files and lines in which ``word`` stands."""
+    return index.where(F.col("word") == word).select("file_name", "lines")
+
+
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "text_lines")
 
@@ -127,6 +154,10 @@ def run_approx_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
                          count_name="est_count").select("rn", "word", "est_count")
 
 
+def run_word_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return write_word_index(_lines(spark, tables_dir), run_dir(spark, "word_index"))
+
+
 # Reference SQL (DuckDB dialect) for the jobs above. Tokens follow the JVM split rules:
 # trailing separators cut, an empty line is one empty token, separators only give none.
 _TOKENS_SQL = """
@@ -172,3 +203,10 @@ WITH tokenized AS (
   FROM text_lines)
 SELECT word, count(*) AS count FROM (SELECT unnest(tokens) AS word FROM tokenized) GROUP BY word
 """
+
+WORD_INDEX_SQL = """
+WITH found AS (
+  SELECT DISTINCT unnest(string_split(value, ' ')) AS word, file_name, line_no FROM text_lines)
+SELECT word, file_name, list(line_no ORDER BY line_no) AS lines
+FROM found WHERE word <> '' GROUP BY word, file_name
+"""
