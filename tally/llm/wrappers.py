@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.llm.batches import map_columns
+from tally.llm.components import stored
 from tally.llm.dom import Node, Page, read_page
 from tally.session import ship_package
 from tally.sources.tables import read_table
@@ -160,12 +161,19 @@ def main_text(html: str | None, reference: str | None = None, template: tuple =
 
 
 def learn_templates(pages: DataFrame) -> DataFrame:
-    """(host, reference, template) of all hosts in ``pages`` (page_id, host, html)."""
+    """(host, reference, template) of all hosts in ``pages`` (page_id, host, html).
+
+    References and templates are stored: their size is then known, so Spark broadcasts small ones
+    and splits the pages of a large host in the joins with larger ones.
+    """
     ship_package(pages.sparkSession)
     filled = pages.filter("host <> '' and html <> ''")
-    references = filled.groupBy("host").agg(
-        F.min_by("html", "page_id").alias("reference"), F.count("*").alias("pages")
-    ).filter("pages > 2")
+    references = stored(
+        filled.groupBy("host").agg(
+            F.min_by("html", "page_id").alias("reference"), F.count("*").alias("pages")
+        ).filter("pages > 2"),
+        "references",
+    )
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -194,11 +202,12 @@ def learn_templates(pages: DataFrame) -> DataFrame:
         chosen = map(template_nodes, references, pages, counts)
         return {"host": hosts, "reference": references, "template": list(chosen)}
 
-    return map_columns(
+    templates = map_columns(
         references.join(same, "host", "left").select("host", "reference", "pages", "same"),
         choose,
         "host string, reference string, template array<int>",
-    ).filter(F.size("template") > 0)
+    )
+    return stored(templates.filter(F.size("template") > 0), "templates")
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
