@@ -128,40 +128,35 @@ def merge_compacted(current: DataFrame, piece: DataFrame) -> DataFrame:
 
 COMPACTED_SCHEMA = (
     "group_id string, topic string, partition int, next_offset bigint, "
-    "last_commit timestamp, commits bigint, piece string, v int"
+    "last_commit timestamp, commits bigint, v int"
 )
 
 
-def upsert_compacted(spark: SparkSession, log_piece: DataFrame, table: str, piece_id: str) -> DataFrame:
-    """Merge one piece of the commit log into the compacted table at ``table``.
+def upsert_compacted(spark: SparkSession, log: DataFrame, table: str) -> DataFrame:
+    """Merge what is new in the commit log into the compacted table at ``table``.
 
-    The table keeps versions side by side (partition column ``v``) and the newest one is
-    current, so a failed merge leaves the previous version intact. Each version carries the
-    ids of the pieces merged into it (rows with a null key), so merging the same piece again
-    changes nothing.
+    ``log`` must be read from files, which are only ever added. The names of merged files are kept
+    in a table beside the positions, so each file counts once however often the log is merged.
+    Versions of the positions stand side by side (partition column ``v``) and the newest one is
+    current, so a failed merge leaves the previous version intact.
     """
-    if path_exists(spark, table):
-        stored = spark.read.schema(COMPACTED_SCHEMA).parquet(table)
+    positions, files = f"{table}/positions", f"{table}/files"
+    current, latest = spark.createDataFrame([], COMPACTED_SCHEMA), None
+    if path_exists(spark, positions):
+        stored = spark.read.schema(COMPACTED_SCHEMA).parquet(positions)
         latest = stored.agg(F.max("v")).first()[0]
-    else:
-        stored, latest = spark.createDataFrame([], COMPACTED_SCHEMA), None
-    current = stored.where(F.col("v") == latest) if latest is not None else stored
-    merged = {r.piece for r in current.where(F.col("piece").isNotNull()).select("piece").collect()}
-    positions = current.where(F.col("piece").isNull()).drop("piece", "v")
-    if piece_id in merged:
-        return positions
+        current = stored.where(F.col("v") == latest)
+    new = log.select("*", F.col("_metadata.file_path").alias("_file"))
+    if latest is not None:
+        merged = spark.read.schema("_file string, v int").parquet(files).where(F.col("v") <= latest)
+        new = new.join(merged, "_file", "left_anti")
     version = 0 if latest is None else latest + 1
-    state = merge_compacted(positions, compact(log_piece)).withColumn(
-        "piece", F.lit(None).cast("string"))
-    ledger = spark.createDataFrame([(p,) for p in sorted(merged | {piece_id})], "piece string").select(
-        *[F.lit(None).cast(t).alias(c) for c, t in
-          [("group_id", "string"), ("topic", "string"), ("partition", "int"),
-           ("next_offset", "bigint"), ("last_commit", "timestamp"), ("commits", "bigint")]],
-        "piece",
-    )
-    state.unionByName(ledger).write.mode("errorifexists").parquet(f"{table}/v={version}")
-    return spark.read.schema(COMPACTED_SCHEMA).parquet(table).where(
-        (F.col("v") == version) & F.col("piece").isNull()).drop("piece", "v")
+    new.select("_file").distinct().write.mode("overwrite").parquet(f"{files}/v={version}")
+    if latest is None or not new.isEmpty():
+        merge_compacted(current.drop("v"), compact(new)).write.mode("overwrite").parquet(
+            f"{positions}/v={version}")
+        current = spark.read.schema(COMPACTED_SCHEMA).parquet(positions).where(F.col("v") == version)
+    return current.drop("v")
 
 
 def lag(offsets: DataFrame, records: DataFrame) -> DataFrame:
@@ -269,7 +264,7 @@ def run_offsets_resolve(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_offsets_compact(spark: SparkSession, tables_dir: str) -> DataFrame:
     log = _offsets(spark, tables_dir)
-    return upsert_compacted(spark, log, run_dir(spark, "offsets_compacted"), "consumer_offsets")
+    return upsert_compacted(spark, log, run_dir(spark, "offsets_compacted"))
 
 
 def run_consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -78,6 +78,16 @@ def stream_id(spark: SparkSession, checkpoint: str) -> str:
     return json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
 
 
+def last_committed(spark: SparkSession, checkpoint: str) -> int:
+    """The last batch that a streaming query has finished, -1 if there is none."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{checkpoint}/commits")
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(folder):
+        return -1
+    names = [status.getPath().getName() for status in files.listStatus(folder)]
+    return max((int(name) for name in names if name.isdigit()), default=-1)
+
+
 class RecordArchive:
     """A parquet table that holds every record once, identified by ``keys``.
 
@@ -117,8 +127,8 @@ class PartialCounts(BatchTable):
     Reading sums the partials of every batch. ``compact`` folds all batches written so far into
     ``<folder>_compacted/upto=<id>``; later reads take the newest such version plus only the
     batches after it, so a long-running stream does not rescan its whole history. Compaction
-    writes a new version and leaves the batches in place, so it is safe to repeat or to run
-    while the stream keeps appending.
+    writes a new version and leaves the batches in place, so it is safe to repeat. A batch that
+    is still being written must not be folded in: see :func:`last_committed`.
     """
 
     def __init__(self, folder: str, keys: Sequence[str], count: str = "count"):
@@ -150,9 +160,11 @@ class PartialCounts(BatchTable):
         """Final counts: the newest compaction plus the partials of later batches."""
         return merged_counts(self._parts(spark), self.keys, self.count)
 
-    def compact(self, spark: SparkSession) -> int | None:
-        """Fold every batch written so far into a new compacted version; returns its batch id."""
-        newest = self.read(spark).agg(F.max("batch_id")).first()[0]
+    def compact(self, spark: SparkSession, checkpoint: str) -> int | None:
+        """Fold every batch that the query with this checkpoint has finished into a new compacted
+        version; returns its batch id, None if there is none."""
+        done = last_committed(spark, checkpoint)
+        newest = self.read(spark).where(F.col("batch_id") <= done).agg(F.max("batch_id")).first()[0]
         upto, _ = self._latest_compaction(spark)
         if newest is None or (upto is not None and upto >= newest):
             return upto
@@ -232,13 +244,13 @@ def preview(n: int, table: BatchTable | None = None, group: str | None = None,
         else:
             w = Window.partitionBy(group).orderBy(F.monotonically_increasing_id())
             shown = df.withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= n).drop("_n")
-        rows = shown.collect()  # at most n rows (n per group): one small job
+        if table is not None:
+            table.write(shown, batch_id)
+            shown = table.batch(df.sparkSession, batch_id)
         if show:
             print(f"-------- batch {batch_id} --------")
-            for row in rows[: n if group is None else len(rows)]:
+            for row in shown.toLocalIterator():  # a partition at a time, however many groups
                 print(row)
-        if table is not None:
-            table.write(df.sparkSession.createDataFrame(rows, df.schema), batch_id)
 
     return run
 

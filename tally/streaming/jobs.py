@@ -52,55 +52,70 @@ def tick_word_counts(lines: DataFrame, time_col: str, seconds: int, text_col: st
     return count_by_key(words, ["batch_start", "word"], "count")
 
 
-def window_counts(df: DataFrame, time_col: str, length: int, slide: int,
-                  key: Column, key_name: str, count_name: str = "count") -> DataFrame:
-    """``window_start, window_end, <key>, <count>`` over windows of ``length`` seconds every
-    ``slide`` seconds; each row falls into ``length / slide`` windows."""
-    w = F.window(time_col, f"{int(length)} seconds", f"{int(slide)} seconds")
-    keyed = df.select(w.alias("w"), key.alias(key_name))
-    return keyed.groupBy("w", key_name).agg(F.count(F.lit(1)).alias(count_name)).select(
-        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-        key_name, count_name,
-    )
+def tick_key_counts(df: DataFrame, time_col: str, seconds: int, key: str,
+                    count_name: str = "count") -> DataFrame:
+    """``batch_start, <key>, <count>``: rows per key and tumbling tick of ``seconds``."""
+    tick = F.window(time_col, f"{int(seconds)} seconds").start
+    return count_by_key(df.select(tick.alias("batch_start"), key), ["batch_start", key], count_name)
 
 
-def window_word_counts(lines: DataFrame, time_col: str, length: int, slide: int,
-                       text_col: str = "value", nonword: bool = False) -> DataFrame:
-    words = lines.select(time_col, F.explode(_tokens(text_col, nonword)).alias("word"))
-    return window_counts(words, time_col, length, slide, F.col("word"), "word")
+def windows_of_ticks(counts: DataFrame, length: int, slide: int, key: str,
+                     count_name: str = "count") -> DataFrame:
+    """``window_start, window_end, <key>, <count>`` over windows of ``length`` seconds every
+    ``slide`` seconds, from counts per tick of ``slide`` seconds. Each count, not each row, goes
+    into the ``length / slide`` windows that its tick lies in."""
+    if length % slide:
+        raise ValueError("length must be a multiple of slide")
+    back = F.explode(F.sequence(F.lit(0), F.lit(length - slide), F.lit(slide))).alias("back")
+    start = F.timestamp_seconds(F.unix_seconds("batch_start") - F.col("back"))
+    end = F.timestamp_seconds(F.unix_seconds("batch_start") - F.col("back") + length)
+    spread = counts.select("batch_start", key, count_name, back).select(
+        start.alias("window_start"), end.alias("window_end"), key, count_name)
+    return merged_counts(spread, ["window_start", "window_end", key], count_name)
 
 
 # ---- streaming queries -------------------------------------------------------------------
 
 def per_batch_writer(stream: DataFrame, fn: Callable[[DataFrame], DataFrame], table: BatchTable,
                      checkpoint: str, shown: BatchTable | None = None,
-                     preview_rows: int = PREVIEW_ROWS) -> DataStreamWriter:
+                     preview_rows: int = PREVIEW_ROWS,
+                     preview_group: str | None = None) -> DataStreamWriter:
     """The writer of :func:`per_batch`, to start with any trigger."""
     actions = [table.write]
     if preview_rows:
-        actions.append(preview(preview_rows, shown))
+        actions.append(preview(preview_rows, shown, preview_group))
     return batch_writer(stream, transformed(fn, in_order(*actions)), checkpoint)
 
 
 def per_batch(stream: DataFrame, fn: Callable[[DataFrame], DataFrame], table: BatchTable,
               checkpoint: str, shown: BatchTable | None = None,
-              preview_rows: int = PREVIEW_ROWS) -> StreamingQuery:
+              preview_rows: int = PREVIEW_ROWS, preview_group: str | None = None) -> StreamingQuery:
     """Apply the batch function ``fn`` to every micro-batch and keep its result per batch,
-    printing the first ``preview_rows`` rows of each batch's result (and keeping them in
-    ``shown`` when given). Runs until the source is drained."""
-    return run_available(per_batch_writer(stream, fn, table, checkpoint, shown, preview_rows))
+    printing the first ``preview_rows`` rows of each batch's result, or of each ``preview_group``
+    in it (and keeping them in ``shown`` when given). Runs until the source is drained."""
+    return run_available(
+        per_batch_writer(stream, fn, table, checkpoint, shown, preview_rows, preview_group))
+
+
+def tick_word_count_writer(stream: DataFrame, time_col: str, seconds: int, partials: BatchTable,
+                           checkpoint: str, shown: BatchTable | None = None,
+                           nonword: bool = False) -> DataStreamWriter:
+    """The writer of :func:`tick_word_count_stream`, to start with any trigger."""
+    return per_batch_writer(
+        stream, lambda df: tick_word_counts(df, time_col, seconds, nonword=nonword), partials,
+        checkpoint, shown, preview_group="batch_start")
 
 
 def tick_word_count_stream(stream: DataFrame, time_col: str, seconds: int, partials: BatchTable,
                            checkpoint: str, shown: BatchTable | None = None,
                            nonword: bool = False) -> StreamingQuery:
-    """Word counts per tick of event time, one partial count table row per batch and word."""
-    return per_batch(stream, lambda df: tick_word_counts(df, time_col, seconds, nonword=nonword),
-                     partials, checkpoint, shown)
+    """Word counts per tick of event time, one partial count table row per batch and word; the
+    first rows of every tick are shown."""
+    return run_available(
+        tick_word_count_writer(stream, time_col, seconds, partials, checkpoint, shown, nonword))
 
 
 TICK_KEYS = ("batch_start", "word")
-WINDOW_WORD_KEYS = ("window_start", "window_end", "word")
 
 
 def tick_word_count_result(spark: SparkSession, partials: BatchTable) -> DataFrame:
@@ -114,27 +129,30 @@ def _merged(spark: SparkSession, partials: BatchTable, keys, count: str) -> Data
 
 
 def sliding_word_count_stream(stream: DataFrame, time_col: str, partials: BatchTable,
-                              checkpoint: str, length: int = 12, slide: int = 3,
+                              checkpoint: str, slide: int = 3,
                               nonword: bool = False) -> StreamingQuery:
-    return per_batch(stream, lambda df: window_word_counts(df, time_col, length, slide, nonword=nonword),
+    """Word counts per tick of ``slide`` seconds, from which the windows are read."""
+    return per_batch(stream, lambda df: tick_word_counts(df, time_col, slide, nonword=nonword),
                      partials, checkpoint, preview_rows=0)
 
 
-def sliding_word_count_result(spark: SparkSession, partials: BatchTable) -> DataFrame:
-    return _merged(spark, partials, WINDOW_WORD_KEYS, "count")
+def sliding_word_count_result(spark: SparkSession, partials: BatchTable, length: int = 12,
+                              slide: int = 3) -> DataFrame:
+    return windows_of_ticks(tick_word_count_result(spark, partials), length, slide, "word")
 
 
 def sliding_count_stream(stream: DataFrame, time_col: str, key: str, partials: BatchTable,
-                         checkpoint: str, length: int = 12, slide: int = 3,
+                         checkpoint: str, slide: int = 3,
                          count_name: str = "records") -> StreamingQuery:
-    return per_batch(
-        stream, lambda df: window_counts(df, time_col, length, slide, F.col(key), key, count_name),
-        partials, checkpoint, preview_rows=0)
+    """Rows per key and tick of ``slide`` seconds, from which the windows are read."""
+    return per_batch(stream, lambda df: tick_key_counts(df, time_col, slide, key, count_name),
+                     partials, checkpoint, preview_rows=0)
 
 
-def sliding_count_result(spark: SparkSession, partials: BatchTable, key: str,
-                         count_name: str = "records") -> DataFrame:
-    return _merged(spark, partials, ("window_start", "window_end", key), count_name)
+def sliding_count_result(spark: SparkSession, partials: BatchTable, key: str, length: int = 12,
+                         slide: int = 3, count_name: str = "records") -> DataFrame:
+    ticks = _merged(spark, partials, ("batch_start", key), count_name)
+    return windows_of_ticks(ticks, length, slide, key, count_name)
 
 
 def running_count_stream(keys: DataFrame, key_cols: Sequence[str], snapshots: BatchTable,

@@ -56,7 +56,7 @@ def test_batch_running_and_sliding_counts_agree(spark, tmp_path):
     jobs.tick_word_count_stream(stream(), "ts", 3, ticks, str(tmp_path / "ck1"))
     snapshots = BatchTable(str(tmp_path / "snap"))
     jobs.running_word_count_stream(stream(), snapshots, str(tmp_path / "ck2"), keep=None)
-    windows = PartialCounts(str(tmp_path / "win"), jobs.WINDOW_WORD_KEYS)
+    windows = PartialCounts(str(tmp_path / "win"), jobs.TICK_KEYS)
     jobs.sliding_word_count_stream(stream(), "ts", windows, str(tmp_path / "ck3"))
 
     per_tick = jobs.tick_word_count_result(spark, ticks).groupBy("word").agg(F.sum("count").alias("n"))

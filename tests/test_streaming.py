@@ -129,16 +129,20 @@ def test_five_batches_of_one_to_ten_count_each_key_once_per_batch(spark, tmp_pat
 def test_partial_counts_compaction_keeps_the_totals(spark, tmp_path):
     from tally.streaming.batches import PartialCounts
 
-    table = PartialCounts(str(tmp_path / "p"), ["word"])
+    table, ck = PartialCounts(str(tmp_path / "p"), ["word"]), tmp_path / "ck"
+    (ck / "commits").mkdir(parents=True)
+    (ck / "commits" / "2").touch()
     for b, rows in enumerate([[("a", 2), ("b", 1)], [("b", 1), ("c", 1)], [("a", 1)]]):
         table.write(spark.createDataFrame(rows, "word string, count bigint"), b)
     expected = {"a": 3, "b": 2, "c": 1}
     assert {r.word: r["count"] for r in table.merged(spark).collect()} == expected
-    assert table.compact(spark) == 2 and table.compact(spark) == 2
+    assert table.compact(spark, str(ck)) == 2 and table.compact(spark, str(ck)) == 2
     assert {r.word: r["count"] for r in table.merged(spark).collect()} == expected
     table.write(spark.createDataFrame([("c", 4)], "word string, count bigint"), 3)
     assert {r.word: r["count"] for r in table.merged(spark).collect()} == {"a": 3, "b": 2, "c": 5}
-    assert table.compact(spark) == 3
+    assert table.compact(spark, str(ck)) == 2  # batch 3 is not finished yet
+    (ck / "commits" / "3").touch()
+    assert table.compact(spark, str(ck)) == 3
     assert {r.word: r["count"] for r in table.merged(spark).collect()} == {"a": 3, "b": 2, "c": 5}
 
 
@@ -234,3 +238,25 @@ def test_json_line_stream_keeps_values_and_microsecond_times(spark, tmp_path):
     expected = sorted((v, (dt.datetime.fromisoformat(s.replace("Z", "+00:00")) - epoch) // dt.timedelta(microseconds=1))
                       for v, s in rows)
     assert got == expected
+
+
+def test_function_sees_whole_ticks_also_when_split_over_micro_batches(spark, tmp_path):
+    import pandas as pd
+
+    from tally.streaming.ticks import TickResults, per_tick
+
+    folder = str(tmp_path / "in")
+    start = dt.datetime(2024, 3, 1)
+    for second, value in ((0, "a"), (4, "x"), (1, "b"), (2, "a")):
+        row = [(value, start + dt.timedelta(seconds=second))]
+        spark.createDataFrame(row, "value string, ts timestamp").coalesce(1).write.mode("append").parquet(folder)
+    results = TickResults(str(tmp_path / "out"), "different bigint, lines bigint")
+
+    def distinct(tick):
+        return pd.DataFrame({"different": [tick["value"].nunique()], "lines": [len(tick)]})
+
+    per_tick(file_stream(spark, folder, "value string, ts timestamp", files_per_batch=1), "ts", 3,
+             distinct, results, str(tmp_path / "ck"))
+    got = sorted((_sec(r.batch_start), r.different, r.lines) for r in results.read(spark).collect())
+    first = _sec(start)
+    assert got == [(first, 2, 3), (first + 3, 1, 1)]

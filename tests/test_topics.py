@@ -52,17 +52,18 @@ def test_fresh_group_reads_everything(spark, tmp_path):
     assert got.count() == 5
 
 
-def test_compaction_is_idempotent_and_piecewise(spark, tmp_path):
+def test_compaction_follows_a_growing_log(spark, tmp_path):
+    folder, table = str(tmp_path / "log"), str(tmp_path / "compacted")
     log = _offsets(spark, OFFSETS)
-    whole = sorted(tuple(r) for r in topics.compact(log).collect())
-    table = str(tmp_path / "compacted")
-    first = sorted(tuple(r) for r in topics.upsert_compacted(spark, log, table, "all").collect())
-    again = sorted(tuple(r) for r in topics.upsert_compacted(spark, log, table, "all").collect())
-    assert first == whole == again
-    pieces = str(tmp_path / "pieces")
-    topics.upsert_compacted(spark, log.where(F.col("partition") == 0), pieces, "p0")
-    merged = topics.upsert_compacted(spark, log.where(F.col("partition") != 0), pieces, "rest")
-    assert sorted(tuple(r) for r in merged.collect()) == whole
+
+    def merged():
+        return sorted(map(tuple, topics.upsert_compacted(spark, spark.read.parquet(folder), table).collect()))
+
+    for part in (F.col("partition") == 0, F.col("partition") != 0, F.col("partition") == 0):
+        log.where(part).write.mode("append").parquet(folder)
+        whole = sorted(map(tuple, topics.compact(spark.read.parquet(folder)).collect()))
+        assert merged() == whole
+        assert merged() == whole  # nothing new
 
 
 def test_lag_is_null_without_records_and_may_be_negative(spark):
