@@ -9,7 +9,10 @@ overlap of two sets is the sum of their overlaps in each fragment:
    similar ones form components. This is repeated with other leaders while it links many sets.
 3. Where a shingle still joins different components, all pairs across them are compared as well, so
    no link is lost, while the copies in a large group are never paired with each other.
-4. Compared sets meet fragment by fragment, each fragment counts its own part of the overlap, and
+4. Pairs whose sketches differ too much are left out: a sketch has one bit for each part of the hash
+   range, which says whether the set has an odd number of shingles there, so two sketches differ in
+   no more bits than the sets differ in shingles.
+5. The other pairs meet fragment by fragment, each fragment counts its own part of the overlap, and
    the parts are summed per pair.
 
 The counts only decide the order, which decides how many pairs are compared, never the result.
@@ -40,6 +43,7 @@ COUNTED_AT_ONCE = 4_000_000
 #: at the very end; at most ``MAX_FREQUENT`` of them, which bounds what every task must know.
 FREQUENT = 30
 MAX_FREQUENT = 1_000_000
+SURVEY_SCHEMA = "doc_id bigint, n bigint, key bigint, sketch array<bigint>"
 PREFIX_SCHEMA = "shingle bigint, set_id bigint, n int, place int, familiar int, frequent boolean"
 #: Leaders that the sets of a group meet per turn, and the share of compared sets, as one in so many,
 #: that a turn must link for another to follow.
@@ -47,16 +51,28 @@ LEADERS = 8
 WORTHWHILE = 10
 #: The part, as one in so many, of the shingles that two prefixes must share that is looked for.
 FIRST_COMMON = 4
-#: Sets whose ids every task may know; beyond that they are joined by shuffling.
+#: Rows of a few numbers that every task may know; beyond that they are joined by shuffling.
 MAX_BROADCAST = 2_000_000
+#: Bits of the sketch that every set has.
+SKETCH_BITS = 1024
 
 
 def _signed(hashes: np.ndarray) -> np.ndarray:
     return hashes.view(np.int64)
 
 
+def _sketch(shingles: np.ndarray) -> np.ndarray:
+    """For each of ``SKETCH_BITS`` classes of hashes, whether the set has an odd number of them."""
+    classes = (shingles % np.uint64(SKETCH_BITS)).astype(np.int64)
+    odd = np.bincount(classes, minlength=SKETCH_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per text (its id, size and set), and one per repeated shingle (with its count)."""
+    """One row per text (its id, size, set and sketch), and one per repeated shingle (with its
+    count)."""
+    names = ["doc_id", "n", "key", "sketch"]
+    sketch_type = pa.list_(pa.int64())
     waiting: list[np.ndarray] = []
 
     def counts() -> pa.RecordBatch:
@@ -64,19 +80,26 @@ def _survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, times = found[times > 1], times[times > 1]
         nothing = pa.nulls(len(found), pa.int64())
         return pa.RecordBatch.from_arrays(
-            [nothing, pa.array(times), pa.array(_signed(found))], names=["doc_id", "n", "key"]
+            [nothing, pa.array(times), pa.array(_signed(found)), pa.nulls(len(found), sketch_type)],
+            names=names,
         )
 
     for batch in batches:
-        sizes, keys = [], []
+        sizes, keys, sketches = [], [], []
         for text in batch.column("text").to_pylist():
             shingles = shingle_set(text)
             waiting.append(shingles)
             sizes.append(len(shingles))
             keys.append(set_id(shingles))
+            sketches.append(_sketch(shingles))
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64())],
-            names=["doc_id", "n", "key"],
+            [
+                batch.column("doc_id"),
+                pa.array(sizes, pa.int64()),
+                pa.array(keys, pa.int64()),
+                pa.array(sketches, sketch_type),
+            ],
+            names=names,
         )
         if sum(map(len, waiting)) > COUNTED_AT_ONCE:
             yield counts()
@@ -183,13 +206,17 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from last.to_batches()
 
 
+def _least_overlap(n: Column, m: Column) -> Column:
+    """How many shingles similar sets of sizes n and m have in common at least."""
+    return F.ceil(SIMILAR * (n + m) / F.lit(100 + SIMILAR))
+
+
 def _least_common(n: Column, m: Column) -> Column:
     """How many prefix shingles similar sets of sizes n and m have in common at least.
 
     Whatever else the set whose prefix ends first shares with the other lies behind its prefix.
     """
-    overlap = F.ceil(SIMILAR * (n + m) / F.lit(100 + SIMILAR))
-    return overlap - F.greatest(n - prefix_size_column(n), m - prefix_size_column(m))
+    return _least_overlap(n, m) - F.greatest(n - prefix_size_column(n), m - prefix_size_column(m))
 
 
 def _sizes_fit(n: Column, m: Column) -> Column:
@@ -200,11 +227,9 @@ def prefix_size_column(n: Column) -> Column:
     return n - F.ceil(SIMILAR * n / F.lit(100)) + 1
 
 
-def _with_texts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Join ``wanted`` (doc_id, ...) with the texts, which stay where they are if it is small."""
-    if wanted.count() <= MAX_BROADCAST:
-        wanted = F.broadcast(wanted)
-    return texts.join(wanted, "doc_id")
+def _sent_if_small(rows: DataFrame) -> DataFrame:
+    """The rows, sent to every task of a join if they are few, so that the other side stays put."""
+    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST else rows
 
 
 def _fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -253,26 +278,48 @@ def _overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _likely(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Those of the pairs (a, b, n, m) whose sketches allow them to be similar, with a text of each
+    set (a_doc, b_doc)."""
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    known = sets.select("set_id", "doc_id", "sketch").join(
+        _sent_if_small(wanted), "set_id", "left_semi"
+    )
+    differing = F.aggregate(
+        F.zip_with("a_sketch", "b_sketch", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
+        F.lit(0),
+        lambda total, bits: total + bits,
+    )
+    n, m = F.col("n"), F.col("m")
+    return (
+        pairs.join(known.toDF("a", "a_doc", "a_sketch"), "a")
+        .join(known.toDF("b", "b_doc", "b_sketch"), "b")
+        .filter(differing <= n + m - 2 * _least_overlap(n, m))
+        .select("a", "b", "n", "m", "a_doc", "b_doc")
+    )
+
+
 def _similar(pairs: DataFrame, texts: DataFrame, sets: DataFrame) -> DataFrame:
     """Those of the pairs (a, b, n, m) of sets whose whole overlap makes them similar."""
     schema = "a bigint, b bigint, fragment int, shingles binary"
-    owners = sets.select("set_id", "doc_id")
-    mine = pairs.select("a", "b").join(owners.withColumnRenamed("set_id", "a"), "a")
-    other = (
-        pairs.select("b").distinct().join(owners.withColumnRenamed("set_id", "b"), "b")
-        .withColumn("a", F.lit(0).cast("bigint"))
+    pairs = stored(_likely(pairs, sets), "likely-pairs")
+    mine = pairs.select(F.col("a_doc").alias("doc_id"), F.col("a").alias("own"), "a", "b")
+    other = pairs.select(
+        F.col("b_doc").alias("doc_id"), F.col("b").alias("own"), F.lit(0).cast("bigint").alias("a"),
+        "b",
+    ).distinct()
+    left, right = (
+        texts.join(_sent_if_small(wanted), "doc_id")
+        .select("text", "own", "a", "b")
+        .mapInArrow(_fragments, schema)
+        for wanted in (mine, other)
     )
-    left = _with_texts(texts, mine).select("text", F.col("a").alias("own"), "a", "b")
-    right = _with_texts(texts, other).select("text", F.col("b").alias("own"), "a", "b")
     # the largest count per fragment: a row that stands twice in the input counts once
     part = [F.max(F.when(F.col("fragment") == i, F.col("common"))) for i in range(FRAGMENTS)]
     overlaps = (
-        left.mapInArrow(_fragments, schema)
-        .withColumnRenamed("shingles", "mine")
+        left.withColumnRenamed("shingles", "mine")
         .join(
-            right.mapInArrow(_fragments, schema).select(
-                "b", "fragment", F.col("shingles").alias("other")
-            ),
+            right.select("b", "fragment", F.col("shingles").alias("other")),
             ["b", "fragment"],
         )
         .select("a", "b", "fragment", "mine", "other")
@@ -287,12 +334,16 @@ def _similar(pairs: DataFrame, texts: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
-def _open_shingles(shingles: DataFrame, components: DataFrame) -> DataFrame:
-    """The rows of the shingles whose sets still lie in different components."""
-    known = components.withColumnRenamed("node", "set_id")
-    placed = shingles.drop("component").join(known, "set_id", "left").withColumn(
+def _placed(shingles: DataFrame, components: DataFrame) -> DataFrame:
+    """The shingles with the component of each set, which is the set itself if it has no links."""
+    known = _sent_if_small(components.withColumnRenamed("node", "set_id"))
+    return shingles.join(known, "set_id", "left").withColumn(
         "component", F.coalesce("component", "set_id")
     )
+
+
+def _still_open(placed: DataFrame) -> DataFrame:
+    """The rows of the shingles whose sets lie in different components."""
     mixed = (
         placed.groupBy("shingle")
         .agg(F.min("component").alias("first"), F.max("component").alias("last"))
@@ -362,10 +413,15 @@ def link_similar(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     ship_package(spark)
     texts = rows.select(F.col("doc_id").cast("bigint"), "text").filter("doc_id is not null")
-    survey = stored(texts.mapInArrow(_survey, "doc_id bigint, n bigint, key bigint"), "sets")
+    survey = stored(texts.mapInArrow(_survey, SURVEY_SCHEMA), "survey")
     documents = survey.filter("doc_id is not null").withColumnRenamed("key", "set_id")
-    sets = documents.filter("n > 0").groupBy("set_id").agg(
-        F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")
+    sets = stored(
+        documents.filter("n > 0").groupBy("set_id").agg(
+            F.min("doc_id").alias("doc_id"),
+            F.count("*").alias("copies"),
+            F.first("sketch").alias("sketch"),
+        ),
+        "sets",
     )
 
     dealt = F.when(F.col("frequent"), F.col("set_id")).otherwise(F.col("shingle"))
@@ -377,24 +433,25 @@ def link_similar(rows: DataFrame) -> DataFrame:
         .drop("frequent"),
         "shared-shingles",
     )
-    links, open_ = None, shared.withColumn("component", F.col("set_id"))
+    links, placed = None, shared.withColumn("component", F.col("set_id"))
     for turn in count():
-        pairs = stored(_to_leaders(open_, turn), "pairs")
+        pairs = stored(_to_leaders(placed, turn), "pairs")
         found = stored(_similar(pairs, texts, sets), "links")
         links = found if links is None else links.union(found)
-        # components only grow, so a shingle whose sets have met needs no further look
-        open_ = stored(_open_shingles(open_, connected_components(links)), "open-shingles")
+        placed = _placed(shared, connected_components(links))
         if found.count() * WORTHWHILE <= pairs.count():
             break
-    rest = stored(_across(open_), "pairs")
+    rest = stored(_across(stored(_still_open(placed), "open-shingles")), "pairs")
     components = connected_components(links.union(_similar(rest, texts, sets)))
 
-    placed = sets.join(components.withColumnRenamed("node", "set_id"), "set_id", "left")
-    smallest = placed.filter("component is not null").groupBy("component").agg(
+    linked = sets.drop("sketch").join(
+        components.withColumnRenamed("node", "set_id"), "set_id", "left"
+    )
+    smallest = linked.filter("component is not null").groupBy("component").agg(
         F.min("doc_id").alias("smallest")
     )
     classes = (
-        placed.join(smallest, "component", "left")
+        linked.join(smallest, "component", "left")
         .select("set_id", F.coalesce("smallest", "doc_id").alias("component_id"), "copies",
                 "component")
         .filter("copies > 1 or component is not null")

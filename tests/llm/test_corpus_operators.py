@@ -5,6 +5,7 @@ import os
 import random
 
 import corpus_pipeline
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -79,6 +80,15 @@ def test_similar_documents_equal_all_pairs(spark, odd, empty):
     assert ngram_join.link_similar(empty).count() == 0
 
 
+def test_sketches_differ_in_no_more_bits_than_sets_in_shingles():
+    draw = np.random.default_rng(5)
+    hashes = draw.integers(0, 2**63, 4000, np.uint64)
+    for size in (0, 1, 30, 900, 4000):
+        one, other = (np.unique(draw.choice(hashes, size)) for _ in range(2))
+        bits = ngram_join._sketch(one) ^ ngram_join._sketch(other)
+        assert sum(int(b).bit_count() for b in bits.view(np.uint64)) <= len(np.setxor1d(one, other))
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 120)]
     found = connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect()
