@@ -15,6 +15,8 @@ import hashlib
 import re
 from bisect import bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
+from operator import itemgetter
 from typing import NamedTuple
 
 import pandas as pd
@@ -173,27 +175,29 @@ def normalise(text: str) -> Normalised | None:
     return Normalised("".join(parts), made, source, copied)
 
 
+def _outside(found: list[Span], known: list[Span]) -> list[Span]:
+    """The spans in ``found`` that lie wholly inside none of ``known``."""
+    starts = sorted((s.start, s.stop) for s in known)
+    reach = list(accumulate((stop for _, stop in starts), max, initial=0))
+    return [s for s in found if reach[bisect_right(starts, s.start, key=itemgetter(0))] < s.stop]
+
+
 def find_spans(text: str | None) -> list[Span]:
-    """All spans of a text: the plain ones, and disguised ones that touch no plain one."""
+    """All spans of a text: the plain ones, and disguised ones that no plain one covers.
+
+    Of a disguised address, a part may look like a plain one; both are then listed.
+    """
     if not text:
         return []
     spans = plain_spans(text)
     normalised = normalise(text)
     if normalised is None:
         return spans
-    known = sorted((s.start, s.stop) for s in spans)
-    starts = [a for a, _ in known]
-    reach, furthest = [], 0
-    for _, b in known:
-        furthest = max(furthest, b)
-        reach.append(furthest)
     hidden = []
     for start, rank, stop in plain_spans(normalised.text):
         begin, end = normalised.place(start, stop)
-        before = bisect_right(starts, end - 1)
-        if before == 0 or reach[before - 1] <= begin:
-            hidden.append(Span(begin, rank + 4, end))
-    return sorted(spans + hidden)
+        hidden.append(Span(begin, rank + 4, end))
+    return sorted(spans + _outside(hidden, spans))
 
 
 def listed(spans: list[Span]) -> str:
