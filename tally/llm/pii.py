@@ -6,6 +6,10 @@ characters become ASCII, spelled digits become figures, and ``(at)`` or ``dot``
 they stand for. The copy remembers which source characters each of its characters came from, so
 what is found there is reported, and masked, at its place in the source.
 
+Single words such as "one" are common in prose, and turned into a figure one would spoil a card
+number that it follows. So there are two copies: one with long runs of spelled digits only, and one
+with all of them, which is searched for numbers alone since addresses may hold such words as they are.
+
 A null text counts as empty. Offsets are code points, ends exclusive.
 """
 
@@ -105,14 +109,14 @@ DIGIT_NAMES = {
 _FOREIGN = re.compile(f"[{re.escape(''.join(map(chr, LOOK_ALIKES)))}]")
 _NAMES = "|".join(DIGIT_NAMES)
 #: What a disguise may look like: a bracketed sign or word, "at" and "dot" as words between parts
-#: of an address, characters without width, and runs of at least four spelled digits.
+#: of an address, characters without width, and spelled digits.
 _DISGUISE = re.compile(
     rf"""(?P<at>\s*[\[({{<]\s*(?:at|@)\s*[\])}}>]\s*)
     |(?P<dot>\s*[\[({{<]\s*(?:dot|\.)\s*[\])}}>]\s*)
     |(?P<words>(?<=[A-Za-z0-9_])[ ]at[ ](?=[A-Za-z0-9-]+(?:[ ]dot[ ]|\s*[\[({{<]\s*(?:dot|\.))))
     |(?P<dots>(?<=[A-Za-z0-9])[ ]dot[ ](?=[A-Za-z0-9]))
     |(?P<nothing>[​-‍⁠﻿­]+)
-    |(?P<digits>\b(?:{_NAMES})(?:[ -]+(?:{_NAMES})){{3,}}\b)""",
+    |(?P<digits>\b(?:{_NAMES})(?:[ -]+(?:{_NAMES}))*\b)""",
     re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 _DIGIT_NAME = re.compile(_NAMES, re.IGNORECASE)
@@ -120,6 +124,13 @@ _HINTS = re.compile(
     r"[\[({<]\s*(?:at|@|dot|\.)|[ ]dot[ ]|[​-‍⁠﻿­]"
     rf"|(?:{_NAMES})[ -]+(?:{_NAMES})[ -]", re.IGNORECASE | re.ASCII
 )
+#: Spelled digits in a run that is taken for a number wherever it stands.
+LONG_RUN = 4
+#: A spelled digit with another digit, spelled or not, next to it.
+_SPELLED = re.compile(
+    rf"\b(?:{_NAMES})\b(?:[^A-Za-z0-9]|\bdot\b)*+(?:[0-9]|(?:{_NAMES})\b)"
+    rf"|[0-9](?:[^A-Za-z0-9]|\bdot\b)*+(?:{_NAMES})\b", re.IGNORECASE | re.ASCII
+)
 
 
 class Normalised(NamedTuple):
@@ -142,12 +153,8 @@ class Normalised(NamedTuple):
         return begin, self.source[last + 1]
 
 
-def normalise(text: str) -> Normalised | None:
-    """Undo disguises; None if the text has none."""
-    foreign = not text.isascii() and _FOREIGN.search(text)
-    if not foreign and not _HINTS.search(text):
-        return None
-    plain = text.translate(LOOK_ALIKES) if foreign else text
+def normalise(plain: str, shortest: int = LONG_RUN) -> Normalised:
+    """Undo disguises, spelled digits in runs of at least ``shortest``; look-alikes are ASCII."""
     parts, made, source, copied = [], [], [], []
     length = at = 0
 
@@ -161,16 +168,21 @@ def normalise(text: str) -> Normalised | None:
             length += len(part)
 
     for m in _DISGUISE.finditer(plain):
-        add(plain[at:m.start()], at, True)
+        names = []
         if m.lastgroup == "digits":
-            for name in _DIGIT_NAME.finditer(plain, m.start(), m.end()):
+            names = list(_DIGIT_NAME.finditer(plain, m.start(), m.end()))
+            if len(names) < shortest:
+                continue
+        add(plain[at:m.start()], at, True)
+        if names:
+            for name in names:
                 add(DIGIT_NAMES[name[0].lower()], name.start(), False)
         elif m.lastgroup != "nothing":
             add("@" if m.lastgroup in ("at", "words") else ".", m.start(), False)
         at = m.end()
     add(plain[at:], at, True)
     made.append(length)
-    source.append(len(text))
+    source.append(len(plain))
     copied.append(True)
     return Normalised("".join(parts), made, source, copied)
 
@@ -190,14 +202,21 @@ def find_spans(text: str | None) -> list[Span]:
     if not text:
         return []
     spans = plain_spans(text)
-    normalised = normalise(text)
-    if normalised is None:
-        return spans
-    hidden = []
-    for start, rank, stop in plain_spans(normalised.text):
-        begin, end = normalised.place(start, stop)
-        hidden.append(Span(begin, rank + 4, end))
-    return sorted(spans + _outside(hidden, spans))
+    foreign = not text.isascii() and _FOREIGN.search(text)
+    plain = text.translate(LOOK_ALIKES) if foreign else text
+    copies = []
+    if foreign or _HINTS.search(plain):
+        copies.append((normalise(plain), 0))
+    if _SPELLED.search(plain):
+        copies.append((normalise(plain, 1), 1))
+    for normalised, least in copies:
+        hidden = []
+        for start, rank, stop in plain_spans(normalised.text):
+            if rank >= least:
+                begin, end = normalised.place(start, stop)
+                hidden.append(Span(begin, rank + 4, end))
+        spans += _outside(hidden, spans)
+    return sorted(spans)
 
 
 def listed(spans: list[Span]) -> str:
