@@ -5,7 +5,8 @@ reference page by simple tree matching, which finds the largest common top-down
 A node whose text stays the same on most pages belongs to the template and is dropped; what varies
 is content. Menus, adverts, footers and the like also vary, so elements that say what they are by
 their tag, class, id or role are dropped as well, and where a page marks its article, only that
-counts.
+counts. Such an element around the article itself, like a form around the whole page, drops nothing
+in it; but of several articles those in the fewest such elements count, not teasers or comments.
 
 Every page takes part in learning: tasks sum up, per host and node, how many pages agree with the
 reference, so a host with very many pages costs no more in one place than any other. A page without
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tally.llm.batches import map_columns
 from tally.llm.components import stored
-from tally.llm.dom import Node, Page, read_page
+from tally.llm.dom import Block, Node, Page, read_page
 from tally.session import ship_package
 from tally.sources.tables import read_table
 
@@ -38,8 +39,11 @@ NOISE_WORDS = frozenset(
 )
 #: Noise outside an article; inside one they hold its title.
 PAGE_HEAD_WORDS = frozenset(("header", "masthead", "topbar"))
+#: Words after which a noise word tells of something that an element has or lacks, not what it is.
+MODIFIERS = frozenset("has have with no without".split())
 ARTICLE_TAGS = frozenset(("article", "main"))
 ARTICLE_WORDS = frozenset(("articlebody", "main"))
+HEADINGS = frozenset("header hgroup h1 h2 h3 h4 h5 h6".split())
 #: Share of a host's pages on which a template node's text is the same.
 CONSTANT = 0.8
 #: Share of a node's text inside links from which it is a menu.
@@ -123,20 +127,41 @@ def template_nodes(reference: str, pages: int, same: dict[int, int]) -> list[int
 
 
 @lru_cache(maxsize=4096)
-def _roles(nodes: tuple[Node, ...]) -> tuple[list[bool], list[bool]]:
-    """For each node: whether it lies in an article, and whether in an element of another kind."""
-    article, noise = [False], [False]
-    for node in nodes[1:]:
-        words = set(node.words)
-        inside = article[node.parent]
+def _roles(nodes: tuple[Node, ...]) -> tuple[list[int], list[bool]]:
+    """For each node: how many noise elements its article lies in, -1 outside articles, and whether
+    it is noise. In an article, only elements inside that article make it so.
+    """
+    wraps = [node.tag in ARTICLE_TAGS or node.tag == "h1" for node in nodes]
+    for i in range(len(nodes) - 1, 0, -1):
+        wraps[nodes[i].parent] |= wraps[i]
+    article, depth = [-1], [0]
+    for node, is_wrapper in zip(nodes[1:], wraps[1:], strict=True):
+        words = {word for before, word in zip(("", *node.words), node.words, strict=False)
+                 if before not in MODIFIERS}
         is_noise = node.tag in NOISE_TAGS or not words.isdisjoint(NOISE_WORDS)
-        if not inside and (node.tag == "header" or not words.isdisjoint(PAGE_HEAD_WORDS)):
+        if node.tag == "form" and is_wrapper:
+            is_noise = not words.isdisjoint(NOISE_WORDS)
+        if article[node.parent] < 0 and (
+            node.tag == "header" or not words.isdisjoint(PAGE_HEAD_WORDS)
+        ):
             is_noise = True
-        noise.append(noise[node.parent] or (is_noise and node.tag not in ("html", "body")))
-        article.append(
-            inside or node.tag in ARTICLE_TAGS or not words.isdisjoint(ARTICLE_WORDS)
-        )
-    return article, noise
+        depth.append(depth[node.parent] + (is_noise and node.tag not in ("html", "body")))
+        starts = node.tag in ARTICLE_TAGS or not words.isdisjoint(ARTICLE_WORDS)
+        article.append(depth[-1] if starts else article[node.parent])
+    return article, [d > max(a, 0) for a, d in zip(article, depth, strict=True)]
+
+
+def _without_menus(blocks: list[Block]) -> list[Block]:
+    size: Counter[int] = Counter()
+    linked: Counter[int] = Counter()
+    for block in blocks:
+        size[block.node] += len(block.text)
+        linked[block.node] += block.linked
+    return [b for b in blocks if linked[b.node] < LINKED * size[b.node]]
+
+
+def _length(blocks: list[Block]) -> int:
+    return sum(len(b.text) for b in blocks)
 
 
 def main_text(html: str | None, reference: str | None = None, template: tuple = ()) -> str:
@@ -149,15 +174,17 @@ def main_text(html: str | None, reference: str | None = None, template: tuple =
         constant = set(unchanged(page, reference)) & set(template)
         dropped = {node for node, partner in partners.items() if partner in constant}
     blocks = [b for b in page.blocks if not noise[b.node] and b.node not in dropped]
-    inside = [b for b in blocks if article[b.node]]
-    if inside:
-        return "\n".join(b.text for b in inside)
-    size: Counter[int] = Counter()
-    linked: Counter[int] = Counter()
-    for block in blocks:
-        size[block.node] += len(block.text)
-        linked[block.node] += block.linked
-    return "\n".join(b.text for b in blocks if linked[b.node] < LINKED * size[b.node])
+    chosen = [b for b in blocks if article[b.node] >= 0]
+    if chosen:
+        bodies = [b for b in chosen if page.nodes[b.node].tag not in HEADINGS] or chosen
+        fewest = min(article[b.node] for b in bodies)
+        chosen = [b for b in chosen if article[b.node] <= fewest]
+    if not chosen or fewest > 0:
+        # an article inside noise may be a teaser beside a longer text that isn't marked
+        others = _without_menus([b for b in blocks if article[b.node] < 0])
+        if _length(others) > _length(chosen):
+            chosen = others
+    return "\n".join(b.text for b in chosen)
 
 
 def learn_templates(pages: DataFrame) -> DataFrame:

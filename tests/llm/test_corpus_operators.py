@@ -134,6 +134,22 @@ def test_wrappers_drop_what_pages_of_a_host_share(spark):
     assert wrappers.extract_main_text(rows.limit(0)).count() == 0
 
 
+ARTICLE = "<article><h1>Title</h1><p>Some text.</p><div class=share>Share</div></article>"
+
+
+@pytest.mark.parametrize("page", [
+    f"<form id='aspnetForm'>{ARTICLE}</form>",
+    f"<div class='layout has-sidebar'>{ARTICLE}<div class=sidebar>Menu</div></div>",
+    f"<div class='ad'>Buy<div class=related><article>More</article></div>{ARTICLE}",
+    f"<main><form id='aspnetForm'>{ARTICLE}</form></main>",
+    "<main><h1>Title</h1><div class='ad'><article>Some text.</article></main>",
+    "<form id='aspnetForm'><h1>Title</h1><p>Some text.</form>",
+    f"{ARTICLE}<div class=comments><article>I like this very much.</article></div>",
+    "<aside><article>More</article></aside><h1>Title</h1><p>Some text."])
+def test_noise_around_an_article_does_not_hide_it(page):
+    assert wrappers.main_text(page) == "Title\nSome text."
+
+
 def test_held_out_languages_and_quality(spark):
     folder = sf_dir("sf0.01")
     langs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang")
