@@ -32,8 +32,8 @@ INLINE = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose next sibling of the same kind ends them and shares their node.
 REPEATED = frozenset("p li dt dd tr td th option".split())
-#: Depth and number of like siblings from which further elements share their neighbour's node.
-MAX_DEPTH, MAX_LIKE = 100, 50
+#: Number of like siblings from which further ones share their neighbour's node.
+MAX_LIKE = 50
 
 
 class Node(NamedTuple):
@@ -106,9 +106,6 @@ def read_page(html: str | None) -> Page:
             del stack[1:]
         elif nodes[stack[-1]].tag == "p" or (tag in REPEATED and nodes[stack[-1]].tag == tag):
             stack.pop()  # a paragraph ends where the next block begins
-        if len(stack) > MAX_DEPTH:
-            stack.append(stack[-1])
-            continue
         names = " ".join(filter(None, (x for m in _NAMES.findall(found["more"]) for x in m)))
         node = Node(tag, tuple(_WORD.findall(names.lower())), stack[-1])
         last, like = last_child.get(stack[-1], (-1, 0))

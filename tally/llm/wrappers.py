@@ -2,13 +2,13 @@
 
 Pages of one host come from the same template. Every page's tree is aligned with that of the host's
 reference page by simple tree matching, which finds the largest common top-down part of two trees.
-A node whose text stays the same on most pages belongs to the template and is dropped; what varies
-is content. Menus, adverts, footers and the like also vary, so elements that say what they are by
+A block of text that stands in the same node on most pages belongs to the template and is dropped,
+also between paragraphs that differ; what varies is content. Menus, adverts, footers and the like also vary, so elements that say what they are by
 their tag, class, id or role are dropped as well, and where a page marks its article, only that
 counts. Such an element around the article itself, like a form around the whole page, drops nothing
 in it; but of several articles those in the fewest such elements count, not teasers or comments.
 
-Every page takes part in learning: tasks sum up, per host and node, how many pages agree with the
+Every page takes part in learning: tasks sum up, per host and block, how many pages agree with the
 reference, so a host with very many pages costs no more in one place than any other. A page without
 a host, or the only one of its host, is judged by its own elements alone. A null or empty page has
 an empty text.
@@ -44,12 +44,24 @@ MODIFIERS = frozenset("has have with no without".split())
 ARTICLE_TAGS = frozenset(("article", "main"))
 ARTICLE_WORDS = frozenset(("articlebody", "main"))
 HEADINGS = frozenset("header hgroup h1 h2 h3 h4 h5 h6".split())
-#: Share of a host's pages on which a template node's text is the same.
+#: Depth to which trees are aligned. Text further down is compared as part of the node there.
+MAX_DEPTH = 100
+#: Share of a host's pages on which a template's block of text stands.
 CONSTANT = 0.8
 #: Share of a node's text inside links from which it is a menu.
 LINKED = 0.8
 
 
+@lru_cache(maxsize=4096)
+def _aligned(nodes: tuple[Node, ...]) -> list[int]:
+    """For each node, itself or its lowest ancestor down to which trees are aligned."""
+    depth, found = [0], [0]
+    for i, node in enumerate(nodes[1:], 1):
+        depth.append(depth[node.parent] + 1)
+        found.append(i if depth[i] <= MAX_DEPTH else found[node.parent])
+    return found
+
+
 @lru_cache(maxsize=4096)
 def align(left: tuple[Node, ...], right: tuple[Node, ...]) -> dict[int, int]:
     """Nodes of ``right`` and their partners in ``left`` in a largest top-down matching.
@@ -59,8 +71,9 @@ def align(left: tuple[Node, ...], right: tuple[Node, ...]) -> dict[int, int]:
 
     def children(nodes: tuple[Node, ...]) -> list[list[int]]:
         made: list[list[int]] = [[] for _ in nodes]
-        for i, node in enumerate(nodes[1:], 1):
-            made[node.parent].append(i)
+        for i, found in enumerate(_aligned(nodes)):
+            if i and i == found:
+                made[nodes[i].parent].append(i)
         return made
 
     below_left, below_right = children(left), children(right)
@@ -90,40 +103,39 @@ def align(left: tuple[Node, ...], right: tuple[Node, ...]) -> dict[int, int]:
     return partners
 
 
-def node_texts(page: Page) -> dict[int, str]:
-    """All text directly inside each node."""
-    made: dict[int, list[str]] = {}
-    for block in page.blocks:
-        made.setdefault(block.node, []).append(block.text)
-    return {node: "\n".join(texts) for node, texts in made.items()}
+def placed_texts(page: Page) -> list[tuple[int, str]]:
+    """Every block's text with the aligned node that it stands in."""
+    aligned = _aligned(page.nodes)
+    return [(aligned[block.node], block.text) for block in page.blocks]
 
 
 @lru_cache(maxsize=1024)
-def _reference(html: str) -> tuple[tuple[Node, ...], dict[int, str]]:
+def _reference(html: str) -> tuple[tuple[Node, ...], list[tuple[int, str]]]:
     page = read_page(html)
-    return page.nodes, node_texts(page)
+    return page.nodes, placed_texts(page)
 
 
-def unchanged(page: Page, reference: str) -> Iterator[int]:
-    """Nodes of the reference page whose text stands at the same place in ``page``."""
+def unchanged(page: Page, reference: str) -> list[int]:
+    """Numbers of the reference page's blocks whose text stands in the same node of ``page``."""
     nodes, texts = _reference(reference)
     partners = align(nodes, page.nodes)
-    for node, text in node_texts(page).items():
-        if node in partners and texts.get(partners[node]) == text:
-            yield partners[node]
+    there = {(partners.get(node), text) for node, text in placed_texts(page)}
+    return [i for i, placed in enumerate(texts) if placed in there]
 
 
-def template_nodes(reference: str, pages: int, same: dict[int, int]) -> list[int]:
-    """Nodes of the reference page that belong to the template, given on how many of the host's
-    ``pages`` each is unchanged (the reference itself included).
+def template_blocks(reference: str, pages: int, same: dict[int, int]) -> list[int]:
+    """Numbers of the reference page's blocks that belong to the template, given on how many of the
+    host's ``pages`` each is unchanged (the reference itself included).
 
-    If even the longest text is mostly unchanged, the pages are copies and show no template.
+    If even the node with most text is mostly unchanged, the pages are copies and show no template.
     """
     texts = _reference(reference)[1]
-    constant = [n for n in texts if pages > 2 and same.get(n, 0) >= CONSTANT * pages]
-    if not texts or max(texts, key=lambda n: len(texts[n])) in constant:
-        return []
-    return constant
+    constant = [i for i in range(len(texts)) if pages > 2 and same.get(i, 0) >= CONSTANT * pages]
+    size: Counter[int] = Counter()
+    for node, text in texts:
+        size[node] += len(text)
+    varying = {texts[i][0] for i in set(range(len(texts))).difference(constant)}
+    return constant if size and size.most_common(1)[0][0] in varying else []
 
 
 @lru_cache(maxsize=4096)
@@ -168,12 +180,14 @@ def main_text(html: str | None, reference: str | None = None, template: tuple =
     """The article's blocks in page order, one per line."""
     page = read_page(html)
     article, noise = _roles(page.nodes)
-    dropped: set[int] = set()
+    blocks = page.blocks
     if reference and template:
-        partners = align(_reference(reference)[0], page.nodes)
-        constant = set(unchanged(page, reference)) & set(template)
-        dropped = {node for node, partner in partners.items() if partner in constant}
-    blocks = [b for b in page.blocks if not noise[b.node] and b.node not in dropped]
+        nodes, texts = _reference(reference)
+        partners = align(nodes, page.nodes)
+        constant = {texts[i] for i in template}
+        blocks = [block for block, (node, text) in zip(blocks, placed_texts(page), strict=True)
+                  if (partners.get(node), text) not in constant]
+    blocks = [b for b in blocks if not noise[b.node]]
     chosen = [b for b in blocks if article[b.node] >= 0]
     if chosen:
         bodies = [b for b in chosen if page.nodes[b.node].tag not in HEADINGS] or chosen
@@ -206,27 +220,27 @@ def learn_templates(pages: DataFrame) -> DataFrame:
         for batch in batches:
             found: Counter[tuple[str, int]] = Counter()
             for host, html, reference in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                found.update((host, node) for node in set(unchanged(read_page(html), reference)))
-            hosts, nodes = zip(*found, strict=True) if found else ((), ())
+                found.update((host, block) for block in unchanged(read_page(html), reference))
+            hosts, blocks = zip(*found, strict=True) if found else ((), ())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(hosts, pa.string()), pa.array(nodes, pa.int32()),
+                [pa.array(hosts, pa.string()), pa.array(blocks, pa.int32()),
                  pa.array(found.values(), pa.int64())],
-                names=["host", "node", "same"],
+                names=["host", "block", "same"],
             )
 
     same = (
         filled.join(references, "host")
         .select("host", "html", "reference")
-        .mapInArrow(count, "host string, node int, same bigint")
-        .groupBy("host", "node")
+        .mapInArrow(count, "host string, block int, same bigint")
+        .groupBy("host", "block")
         .agg(F.sum("same").alias("same"))
         .groupBy("host")
-        .agg(F.collect_list(F.struct("node", "same")).alias("same"))
+        .agg(F.collect_list(F.struct("block", "same")).alias("same"))
     )
 
     def choose(hosts: list, references: list, pages: list, same: list) -> dict:
-        counts = [{s["node"]: s["same"] for s in own or ()} for own in same]
-        chosen = map(template_nodes, references, pages, counts)
+        counts = [{s["block"]: s["same"] for s in own or ()} for own in same]
+        chosen = map(template_blocks, references, pages, counts)
         return {"host": hosts, "reference": references, "template": list(chosen)}
 
     templates = map_columns(

@@ -129,11 +129,21 @@ def test_wrappers_drop_what_pages_of_a_host_share(spark):
            (13, "http://one/", "<nav>menu</nav><article><h1>T</h1>a < b</article><p>more")]
     rows = spark.createDataFrame(pages + odd, "page_id bigint, url string, html string")
     got = {r.page_id: r.text for r in wrappers.extract_main_text(rows).collect()}
-    assert got == {i: f"Title {i}\nText & {i} two\nTerms apply." for i in range(6)} | {
+    assert got == {i: f"Title {i}\nText & {i} two" for i in range(6)} | {
         10: "", 11: "plain text", 12: "", 13: "T\na < b"}
     assert wrappers.extract_main_text(rows.limit(0)).count() == 0
 
 
+def test_noise_is_recognised_at_any_depth():
+    deep = "<div>" * 150
+    assert wrappers.main_text(f"{deep}<p>Some text.</p><footer>Imprint</footer>") == "Some text."
+    pages = [f"{deep}<p>Some text of page {i}.</p><p>Terms apply.</p>" for i in range(3)]
+    assert wrappers.template_blocks(pages[0], 3, {0: 1, 1: 3}) == [1]
+    assert wrappers.unchanged(wrappers.read_page(pages[1]), pages[0]) == [1]
+    assert wrappers.main_text(pages[1], pages[0], (1,)) == "Some text of page 1."
+    assert wrappers.main_text("<div>" * 50_000 + "text") == "text"
+
+
 ARTICLE = "<article><h1>Title</h1><p>Some text.</p><div class=share>Share</div></article>"
 
 
