@@ -50,12 +50,9 @@ def token_ids(text: str | None, folder: str | None = None) -> np.ndarray:
 
 
 def cut_documents(
-    rows: DataFrame, length: int = SEQUENCE_LENGTH, folder: str | None = None, ids: bool = False
+    rows: DataFrame, length: int = SEQUENCE_LENGTH, folder: str | None = None
 ) -> DataFrame:
-    """Pieces of at most ``length`` tokens of rows with the columns doc_id and text.
-
-    With ``ids``, each piece carries its token ids.
-    """
+    """Pieces of at most ``length`` tokens, with their ids, of rows with the columns doc_id and text."""
 
     def work(doc_ids: list, texts: list[str | None]) -> dict:
         names = ("doc_id", "piece", "start", "length", "ids_crc32", "ids")
@@ -66,15 +63,17 @@ def cut_documents(
             start = 0
             for piece, stop in enumerate(stops):
                 part = own[start:stop]
-                values = (doc_id, piece, start, len(part), zlib.crc32(part.tobytes()), part)
+                values = (doc_id, piece, start, len(part), zlib.crc32(part.tobytes()),
+                          part.view("<i4"))
                 for name, value in zip(names, values, strict=True):
                     made[name].append(value)
                 start = stop
         return made
 
-    schema = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
     return map_columns(
-        rows.select("doc_id", "text"), work, schema + ", ids array<bigint>" * ids
+        rows.select("doc_id", "text"),
+        work,
+        "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, ids array<int>",
     )
 
 
@@ -180,7 +179,10 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFrame:
 
 
 def pack_documents(rows: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFrame:
-    """Cut the documents in ``rows`` into pieces and place each in a sequence."""
+    """Cut the documents in ``rows`` into pieces and place each in a sequence.
+
+    A sequence is made of the ``ids`` of its pieces in the order of their ``offset``.
+    """
     path = run_dir(rows.sparkSession, "pieces")
     cut_documents(rows, capacity).write.parquet(path)
     return pack(rows.sparkSession.read.parquet(path), capacity)
@@ -188,4 +190,4 @@ def pack_documents(rows: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFram
 
 def run_packing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The place of every piece of every document in sequences of 1024 tokens."""
-    return pack_documents(read_table(spark, tables_dir, "documents"))
+    return pack_documents(read_table(spark, tables_dir, "documents")).drop("ids")

@@ -116,6 +116,12 @@ def test_packed_sequences_have_no_gaps(odd, empty):
         ends[r.sequence_id] = r.offset + r.length
     assert max(ends.values()) <= 64
     assert len(ends) <= sum(ends.values()) / 64 + 2
+    ids = {}
+    for r in sorted(rows, key=lambda r: (r.doc_id, r.piece)):
+        assert len(r.ids) == r.length
+        ids.setdefault(r.doc_id, []).extend(r.ids)
+    for doc in odd.filter("doc_id <> 9").collect():
+        assert ids[doc.doc_id] == packing.token_ids(doc.text).tolist()
     assert packing.pack_documents(empty).count() == 0
 
 
@@ -188,4 +194,5 @@ def test_pipeline_stages_keep_columns(spark, request, rows):
         columns = docs.columns
         docs = stage(spark, docs, "")
         assert docs.columns == columns
-    corpus_pipeline.STAGES[-1][1](spark, docs, "").collect()
+    packed = corpus_pipeline.STAGES[-1][1](spark, docs, "")
+    assert all(len(row.ids) == row.length for row in packed.collect())
