@@ -34,8 +34,15 @@ CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 WINDOW = 20
 #: Bits per character that the most random window must reach, by character class.
 MIN_ENTROPY = {"entropy_hex": 2.9, "entropy_base64": 3.7}
+#: What words, names in code and paths don't hold: a capital with a single small letter that make no
+#: common word, three runs of capitals among small letters, or very many consonants in a row.
+_UNLIKE_WORDS = (
+    r"(?!Of|To|Is|By|In|On|At|As|Or|If|Id|Up|No|Do|My|We|Be|It|An|Go)[A-Z][a-z](?![a-z])"
+    r"|(?<![A-Z])[A-Z]{2,}+[a-z]++[A-Z]{2,}+[a-z]++[A-Z]{2}"
+    r"|(?>sch|ch|st|th|[b-df-hj-np-tv-xz]){6}|[B-DF-HJ-NP-TV-XZ]{7}"
+)
 ALLOWED = (
-    r"^[^0-9]*$",  # words and paths without any digit
+    rf"^(?!.*(?:{_UNLIKE_WORDS}))[^0-9]*$",  # words and paths without any digit
     r"^[^A-Za-z]*$",  # numbers, dates and rules
     r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",  # UUIDs
     r"(?i)example|placeholder|changeme|xxxx|0123456789|1234567890|abcdefgh",
