@@ -36,6 +36,10 @@ class BatchTable:
 
     __call__ = write
 
+    def append(self, df: DataFrame, batch_id: int) -> None:
+        """Add rows to a batch's partition."""
+        df.write.mode("append").parquet(f"{self.folder}/{self.column}={int(batch_id)}")
+
     def remove(self, spark: SparkSession, batch_id: int) -> None:
         """Delete one batch's partition. Callers only remove partitions they wrote themselves."""
         jvm = spark.sparkContext._jvm

@@ -3,6 +3,9 @@
 A micro-batch may hold the rows of many ticks, and late rows of a tick may come in a later one. The
 rows are therefore stored with their tick, and after every micro-batch the function is applied again
 to all rows of the ticks that it touched. The function always sees one whole tick and nothing else.
+
+There may be very many ticks, most of them small, so tasks apply a pandas function to one after the
+other. A tick too large for that gets a query of its own, which Spark splits over many tasks.
 """
 
 from __future__ import annotations
@@ -19,6 +22,8 @@ from tally.session import path_exists, ship_package
 from tally.streaming.batches import BatchTable, batch_writer, run_available
 
 TICK = "batch_start"
+#: Rows up to which one task holds a tick.
+MAX_ROWS = 100_000
 
 
 class TickResults:
@@ -38,11 +43,12 @@ class TickResults:
 
 
 def per_tick(stream: DataFrame, time_col: str, seconds: int,
-             function: Callable[[pd.DataFrame], pd.DataFrame], table: TickResults,
-             checkpoint: str) -> StreamingQuery:
+             function: Callable[[pd.DataFrame], pd.DataFrame],
+             large: Callable[[DataFrame], DataFrame], table: TickResults,
+             checkpoint: str, max_rows: int = MAX_ROWS) -> StreamingQuery:
     """Apply ``function`` to the rows of every tick of ``seconds``, up to the last row available.
 
-    One task holds the rows of a tick at a time.
+    ``large`` does the same as ``function`` with a Spark DataFrame, for ticks over ``max_rows``.
     """
     ship_package(stream.sparkSession)
 
@@ -57,8 +63,18 @@ def per_tick(stream: DataFrame, time_col: str, seconds: int,
         first, last = new.agg(F.min(TICK), F.max(TICK)).first()
         stored = table.rows.read(spark).where(
             F.col(TICK).between(first, last) & (F.col("batch_id") <= batch_id))
-        whole = stored.drop("batch_id").join(new.select(TICK).distinct(), TICK, "left_semi")
+        stored = stored.drop("batch_id").withColumn("tick_micros", F.unix_micros(TICK))
+        touched = new.select(F.unix_micros(TICK).alias("tick_micros")).distinct()
+        sizes = stored.groupBy("tick_micros").count().where(F.col("count") > max_rows)
+        busy = [row[0] for row in sizes.join(touched, "tick_micros", "left_semi").collect()]
+        small = stored.where(~F.col("tick_micros").isin(busy)) if busy else stored
+        whole = small.join(touched, "tick_micros", "left_semi").drop("tick_micros")
         table.results.write(
             whole.groupBy(TICK).applyInPandas(one_tick, table.schema), batch_id)
+        for micros in busy:
+            made = large(stored.where(F.col("tick_micros") == micros).drop("tick_micros"))
+            made = made.withColumn(TICK, F.timestamp_micros(F.lit(micros)))
+            table.results.append(made.select(
+                *(F.col(f"`{f.name}`").cast(f.dataType) for f in table.schema)), batch_id)
 
     return run_available(batch_writer(stream, update, checkpoint))

@@ -5,6 +5,7 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from tally.streaming import jobs
@@ -240,7 +241,8 @@ def test_json_line_stream_keeps_values_and_microsecond_times(spark, tmp_path):
     assert got == expected
 
 
-def test_function_sees_whole_ticks_also_when_split_over_micro_batches(spark, tmp_path):
+@pytest.mark.parametrize("max_rows, name", [(100, "small"), (2, "large")])
+def test_function_sees_whole_ticks_also_when_split_over_micro_batches(spark, tmp_path, max_rows, name):
     import pandas as pd
 
     from tally.streaming.ticks import TickResults, per_tick
@@ -250,13 +252,17 @@ def test_function_sees_whole_ticks_also_when_split_over_micro_batches(spark, tmp
     for second, value in ((0, "a"), (4, "x"), (1, "b"), (2, "a")):
         row = [(value, start + dt.timedelta(seconds=second))]
         spark.createDataFrame(row, "value string, ts timestamp").coalesce(1).write.mode("append").parquet(folder)
-    results = TickResults(str(tmp_path / "out"), "different bigint, lines bigint")
+    results = TickResults(str(tmp_path / "out"), "different bigint, lines bigint, way string")
 
     def distinct(tick):
-        return pd.DataFrame({"different": [tick["value"].nunique()], "lines": [len(tick)]})
+        return pd.DataFrame({"different": [tick["value"].nunique()], "lines": [len(tick)], "way": ["small"]})
+
+    def large(tick):
+        return tick.agg(F.countDistinct("value").alias("different"), F.count("*").alias("lines"),
+                        F.lit("large").alias("way"))
 
     per_tick(file_stream(spark, folder, "value string, ts timestamp", files_per_batch=1), "ts", 3,
-             distinct, results, str(tmp_path / "ck"))
-    got = sorted((_sec(r.batch_start), r.different, r.lines) for r in results.read(spark).collect())
+             distinct, large, results, str(tmp_path / "ck"), max_rows)
+    got = sorted((_sec(r.batch_start), r.different, r.lines, r.way) for r in results.read(spark).collect())
     first = _sec(start)
-    assert got == [(first, 2, 3), (first + 3, 1, 1)]
+    assert got == [(first, 2, 3, name), (first + 3, 1, 1, "small")]
