@@ -40,7 +40,7 @@ MAX_COVERED = 0.4
 MAX_PASSAGE = 100
 
 #: Words per suffix array; a longer document gets an array of its own.
-WORDS_AT_ONCE = 1_000_000
+WORDS_AT_ONCE = 100_000
 
 
 def repeated_prefixes(words: np.ndarray, documents: np.ndarray) -> np.ndarray:
