@@ -17,9 +17,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tally.llm.batches import map_columns
 from tally.session import ship_package
@@ -177,14 +176,16 @@ def measure(texts: list[str | None]) -> dict[str, np.ndarray]:
     return made
 
 
-def _is_kept(texts: pd.Series) -> pd.Series:
-    return pd.Series(measure(texts.tolist())["kept"])
-
-
 def keep_unrepetitive(rows: DataFrame, text: str = "text") -> DataFrame:
     """The rows whose ``text`` passes all rules, with their columns unchanged."""
     ship_package(rows.sparkSession)
-    return rows.filter(F.pandas_udf(_is_kept, "boolean")(F.col(f"`{text}`")))
+    place = rows.columns.index(text)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(measure(batch.column(place).to_pylist())["kept"]))
+
+    return rows.mapInArrow(run, rows.schema)
 
 
 def run_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
