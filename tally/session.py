@@ -57,6 +57,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def file_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the files and folders in ``folder``, none if it doesn't exist."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(path):
+        return []
+    return [status.getPath().getName() for status in files.listStatus(path)]
+
+
 _SHIPPED: set[str] = set()
 
 

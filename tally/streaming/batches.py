@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tally.session import path_exists
+from tally.session import file_names, path_exists
 
 BatchAction = Callable[[DataFrame, int], None]
 
@@ -24,31 +24,42 @@ class BatchTable:
     """A parquet table with one partition per micro-batch id.
 
     The partition column is ``batch_id`` unless ``column`` names another one (for tables whose
-    rows carry their own logical batch id).
+    rows carry their own logical batch id). ``within`` names columns by which the rows of a batch
+    are kept in folders of their own, so that reads with a filter on them leave out the others.
     """
 
-    def __init__(self, folder: str, column: str = "batch_id"):
+    def __init__(self, folder: str, column: str = "batch_id", within: Sequence[str] = ()):
         self.folder = folder.rstrip("/")
         self.column = column
+        self.within = list(within)
+
+    def path(self, batch_id: int) -> str:
+        """The folder of one batch."""
+        return f"{self.folder}/{self.column}={int(batch_id)}"
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.folder}/{self.column}={int(batch_id)}")
+        df.write.mode("overwrite").partitionBy(*self.within).parquet(self.path(batch_id))
 
     __call__ = write
 
-    def append(self, df: DataFrame, batch_id: int) -> None:
-        """Add rows to a batch's partition."""
-        df.write.mode("append").parquet(f"{self.folder}/{self.column}={int(batch_id)}")
-
     def remove(self, spark: SparkSession, batch_id: int) -> None:
         """Delete one batch's partition. Callers only remove partitions they wrote themselves."""
-        jvm = spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{self.column}={int(batch_id)}")
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path(batch_id))
         path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
     def batch(self, spark: SparkSession, batch_id: int) -> DataFrame:
         """The rows written by one batch."""
-        return spark.read.parquet(f"{self.folder}/{self.column}={int(batch_id)}")
+        return spark.read.parquet(self.path(batch_id))
+
+    def ids(self, spark: SparkSession) -> list[int]:
+        """The ids of the batches written so far, told from their folders' names alone."""
+        start = f"{self.column}="
+        return sorted(int(name.removeprefix(start)) for name in file_names(spark, self.folder)
+                      if name.startswith(start))
+
+    def holds(self, spark: SparkSession, batch_id: int) -> bool:
+        """Whether a batch has rows, for tables whose batches are split ``within``."""
+        return any("=" in name for name in file_names(spark, self.path(batch_id)))
 
     def read(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
         """All batches, with the partition column as a bigint column."""
@@ -61,20 +72,12 @@ class BatchTable:
 
     def latest(self, spark: SparkSession) -> DataFrame:
         """The rows of the newest batch (for tables holding one snapshot per batch)."""
-        df = self.read(spark)
-        newest = df.agg(F.max(self.column)).first()[0]
-        return df.where(F.col(self.column) == newest).drop(self.column)
+        return self.batch(spark, self.ids(spark)[-1])
 
     def before(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
         """The rows of the newest batch older than ``batch_id``, or None if there is none."""
-        if not path_exists(spark, self.folder):
-            return None
-        df = self.read(spark)
-        older = df.where(F.col(self.column) < batch_id)
-        newest = older.agg(F.max(self.column)).first()[0]
-        if newest is None:
-            return None
-        return older.where(F.col(self.column) == newest).drop(self.column)
+        older = [known for known in self.ids(spark) if known < batch_id]
+        return self.batch(spark, older[-1]) if older else None
 
 
 def stream_id(spark: SparkSession, checkpoint: str) -> str:
@@ -84,11 +87,7 @@ def stream_id(spark: SparkSession, checkpoint: str) -> str:
 
 def last_committed(spark: SparkSession, checkpoint: str) -> int:
     """The last batch that a streaming query has finished, -1 if there is none."""
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{checkpoint}/commits")
-    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not files.exists(folder):
-        return -1
-    names = [status.getPath().getName() for status in files.listStatus(folder)]
+    names = file_names(spark, f"{checkpoint}/commits")
     return max((int(name) for name in names if name.isdigit()), default=-1)
 
 
@@ -187,17 +186,16 @@ def per_file(action: BatchAction, ledger: BatchTable, order: Sequence[str],
 
     A micro-batch may take several files. Its files get consecutive ids after those of earlier
     micro-batches, in ``order`` (for example the file's first timestamp, then its name), and
-    each row gets its file's id as ``batch_id`` before ``action`` runs. The number of files per
-    micro-batch is kept in ``ledger`` after the action, so a replayed micro-batch gets the same
-    ids. The file source hands files over oldest first, so ids follow arrival order.
+    each row gets its file's id as ``batch_id`` before ``action`` runs. The number of files so far
+    is kept in ``ledger`` after the action, so a replayed micro-batch gets the same ids and only
+    the last entry is read. The file source hands files over oldest first, so ids follow arrival
+    order.
     """
 
     def run(df: DataFrame, micro_batch: int) -> None:
         spark = df.sparkSession
-        seen = 0
-        if path_exists(spark, ledger.folder):
-            earlier = ledger.read(spark).where(F.col(ledger.column) < micro_batch)
-            seen = earlier.agg(F.sum("files")).first()[0] or 0
+        last = ledger.before(spark, micro_batch)
+        seen = last.first()["files"] if last is not None else 0
         firsts = df.groupBy(file_col).agg(*[F.min(c).alias(f"_o{i}") for i, c in enumerate(order)])
         ranked = firsts.select(
             file_col,
@@ -208,7 +206,7 @@ def per_file(action: BatchAction, ledger: BatchTable, order: Sequence[str],
         ids = F.broadcast(ranked) if files <= BROADCAST_FILES_LIMIT else ranked
         try:
             action(df.join(ids, file_col), micro_batch)
-            ledger.write(spark.createDataFrame([(files,)], "files bigint"), micro_batch)
+            ledger.write(spark.createDataFrame([(seen + files,)], "files bigint"), micro_batch)
         finally:
             ranked.unpersist()
 
@@ -237,24 +235,26 @@ def transformed(fn: Callable[[DataFrame], DataFrame], action: BatchAction) -> Ba
     return lambda df, batch_id: action(fn(df), batch_id)
 
 
-def preview(n: int, table: BatchTable | None = None, group: str | None = None,
-            show: bool = True) -> BatchAction:
-    """Show up to ``n`` rows of each batch (of each ``group`` within the batch, when a batch
-    holds several logical batches) and optionally keep them in ``table``."""
+def preview(n: int, table: BatchTable | None = None, group: str | None = None) -> BatchAction:
+    """Show up to ``n`` rows of each batch.
+
+    With a ``table``, the first ``n`` rows of every ``group`` within the batch, when it holds several
+    logical batches, are written there by the executors. ``n`` rows of each micro-batch are printed.
+    """
 
     def run(df: DataFrame, batch_id: int) -> None:
-        if group is None:
-            shown = df.limit(n)
-        else:
-            w = Window.partitionBy(group).orderBy(F.monotonically_increasing_id())
-            shown = df.withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= n).drop("_n")
+        shown = df
         if table is not None:
+            if group is None:
+                shown = df.limit(n)
+            else:
+                w = Window.partitionBy(group).orderBy(F.monotonically_increasing_id())
+                shown = df.withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= n).drop("_n")
             table.write(shown, batch_id)
             shown = table.batch(df.sparkSession, batch_id)
-        if show:
-            print(f"-------- batch {batch_id} --------")
-            for row in shown.toLocalIterator():  # a partition at a time, however many groups
-                print(row)
+        print(f"-------- batch {batch_id} --------")
+        for row in shown.take(n):
+            print(row)
 
     return run
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -78,41 +78,52 @@ def windows_of_ticks(counts: DataFrame, length: int, slide: int, key: str,
 
 def per_batch_writer(stream: DataFrame, fn: Callable[[DataFrame], DataFrame], table: BatchTable,
                      checkpoint: str, shown: BatchTable | None = None,
-                     preview_rows: int = PREVIEW_ROWS,
-                     preview_group: str | None = None) -> DataStreamWriter:
+                     preview_rows: int = PREVIEW_ROWS) -> DataStreamWriter:
     """The writer of :func:`per_batch`, to start with any trigger."""
     actions = [table.write]
     if preview_rows:
-        actions.append(preview(preview_rows, shown, preview_group))
+        actions.append(preview(preview_rows, shown))
     return batch_writer(stream, transformed(fn, in_order(*actions)), checkpoint)
 
 
 def per_batch(stream: DataFrame, fn: Callable[[DataFrame], DataFrame], table: BatchTable,
               checkpoint: str, shown: BatchTable | None = None,
-              preview_rows: int = PREVIEW_ROWS, preview_group: str | None = None) -> StreamingQuery:
+              preview_rows: int = PREVIEW_ROWS) -> StreamingQuery:
     """Apply the batch function ``fn`` to every micro-batch and keep its result per batch,
-    printing the first ``preview_rows`` rows of each batch's result, or of each ``preview_group``
-    in it (and keeping them in ``shown`` when given). Runs until the source is drained."""
-    return run_available(
-        per_batch_writer(stream, fn, table, checkpoint, shown, preview_rows, preview_group))
+    printing the first ``preview_rows`` rows of each batch's result (and keeping them in ``shown``
+    when given). Runs until the source is drained."""
+    return run_available(per_batch_writer(stream, fn, table, checkpoint, shown, preview_rows))
 
 
 def tick_word_count_writer(stream: DataFrame, time_col: str, seconds: int, partials: BatchTable,
-                           checkpoint: str, shown: BatchTable | None = None,
-                           nonword: bool = False) -> DataStreamWriter:
+                           checkpoint: str, nonword: bool = False) -> DataStreamWriter:
     """The writer of :func:`tick_word_count_stream`, to start with any trigger."""
     return per_batch_writer(
         stream, lambda df: tick_word_counts(df, time_col, seconds, nonword=nonword), partials,
-        checkpoint, shown, preview_group="batch_start")
+        checkpoint, preview_rows=0)
 
 
 def tick_word_count_stream(stream: DataFrame, time_col: str, seconds: int, partials: BatchTable,
-                           checkpoint: str, shown: BatchTable | None = None,
-                           nonword: bool = False) -> StreamingQuery:
-    """Word counts per tick of event time, one partial count table row per batch and word; the
-    first rows of every tick are shown."""
+                           checkpoint: str, nonword: bool = False) -> StreamingQuery:
+    """Word counts per tick of event time, one partial count table row per batch and word."""
     return run_available(
-        tick_word_count_writer(stream, time_col, seconds, partials, checkpoint, shown, nonword))
+        tick_word_count_writer(stream, time_col, seconds, partials, checkpoint, nonword))
+
+
+def preview_ticks(spark: SparkSession, partials: BatchTable, folder: str, rows: int = PREVIEW_ROWS,
+                  since: int = -1) -> DataFrame:
+    """Write the ``rows`` most frequent words of each tick to the new ``folder`` and print a few.
+
+    They are taken from a tick's whole counts, also if its lines came in several micro-batches.
+    ``since`` leaves out the ticks that no micro-batch after it has touched.
+    """
+    touched = partials.read(spark).where(F.col("batch_id") > since).select("batch_start").distinct()
+    counts = tick_word_count_result(spark, partials).join(touched, "batch_start", "left_semi")
+    first = Window.partitionBy("batch_start").orderBy(F.desc("count"), "word")
+    counts.withColumn("rn", F.row_number().over(first)).where(F.col("rn") <= rows).write.parquet(folder)
+    shown = spark.read.parquet(folder)
+    shown.show(rows)
+    return shown
 
 
 TICK_KEYS = ("batch_start", "word")
@@ -295,8 +306,8 @@ def broker_word_count(spark: SparkSession, servers: str, topics: Sequence[str],
                       partials: BatchTable, checkpoint: str, seconds: int = 3) -> StreamingQuery:
     """Word counts per tick of record time over the messages of ``topics`` on a broker.
 
-    Subscribes from the latest offsets (a restarted query resumes from its checkpoint instead),
-    commits nothing to the broker, and prints the first rows of each batch.
+    Subscribes from the latest offsets (a restarted query resumes from its checkpoint instead) and
+    commits nothing to the broker. :func:`preview_ticks` shows the first rows of each tick.
     """
     from tally.sources.topics import subscribe
 

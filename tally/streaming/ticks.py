@@ -4,13 +4,16 @@ A micro-batch may hold the rows of many ticks, and late rows of a tick may come
 rows are therefore stored with their tick, and after every micro-batch the function is applied again
 to all rows of the ticks that it touched. The function always sees one whole tick and nothing else.
 
-There may be very many ticks, most of them small, so tasks apply a pandas function to one after the
-other. A tick too large for that gets a query of its own, which Spark splits over many tasks.
+The caller gives one function and says how it runs: :func:`as_queries` takes a function of Spark
+DataFrames and runs a query per tick, which Spark splits over many tasks, so ticks may be of any
+size. :func:`as_tasks` takes a function of pandas DataFrames and runs it within tasks, which suits
+very many ticks that each fit in memory.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -22,59 +25,80 @@ from tally.session import path_exists, ship_package
 from tally.streaming.batches import BatchTable, batch_writer, run_available
 
 TICK = "batch_start"
-#: Rows up to which one task holds a tick.
-MAX_ROWS = 100_000
+#: The column by which stored rows are kept apart, so that only the hours touched are read again.
+HOUR = "tick_hour"
+
+#: Applies a function to each tick of some rows and writes the results, with the given schema, to a
+#: new folder.
+TickFunction = Callable[[DataFrame, StructType, str], None]
+
+
+def as_tasks(function: Callable[[pd.DataFrame], pd.DataFrame]) -> TickFunction:
+    """Run ``function`` within tasks, on one tick after the other, each held in memory."""
+
+    def one_tick(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        return function(rows).assign(**{TICK: key[0]})
+
+    def apply(rows: DataFrame, schema: StructType, folder: str) -> None:
+        ship_package(rows.sparkSession)
+        made = rows.groupBy(TICK).applyInPandas(one_tick, schema)
+        made.write.mode("overwrite").parquet(f"{folder}/tick=all")
+
+    return apply
+
+
+def as_queries(function: Callable[[DataFrame], DataFrame], at_once: int = 8) -> TickFunction:
+    """Run a query with ``function`` for each tick, ``at_once`` of them at a time."""
+
+    def apply(rows: DataFrame, schema: StructType, folder: str) -> None:
+        micros = F.unix_micros(TICK)
+        ticks = [row[0] for row in rows.select(micros).distinct().collect()]
+
+        def one_tick(tick: int) -> None:
+            made = function(rows.where(micros == tick)).withColumn(TICK, F.timestamp_micros(F.lit(tick)))
+            made.select(*(F.col(f"`{f.name}`").cast(f.dataType) for f in schema)).write.mode(
+                "overwrite").parquet(f"{folder}/tick={tick}")
+
+        with ThreadPoolExecutor(at_once) as pool:
+            list(pool.map(one_tick, ticks))
+
+    return apply
 
 
 class TickResults:
     """The rows that one streaming query has read and its function's results, by micro-batch."""
 
     def __init__(self, folder: str, schema: str):
-        self.rows = BatchTable(f"{folder.rstrip('/')}/rows")
+        self.rows = BatchTable(f"{folder.rstrip('/')}/rows", within=[HOUR])
         self.results = BatchTable(f"{folder.rstrip('/')}/results")
         self.schema = StructType([*StructType().add(TICK, TimestampType()), *StructType.fromDDL(schema)])
 
     def read(self, spark: SparkSession) -> DataFrame:
         """``batch_start`` and the function's columns, from the last time each tick was touched."""
-        if not path_exists(spark, self.rows.folder):
+        if not path_exists(spark, self.results.folder):
             return spark.createDataFrame([], self.schema)
         last = self.rows.read(spark).groupBy(TICK).agg(F.max("batch_id").alias("batch_id"))
-        return self.results.read(spark).join(last, [TICK, "batch_id"]).select(*self.schema.names)
+        made = spark.read.schema(
+            StructType([*self.schema, *StructType.fromDDL("batch_id bigint, tick string")])
+        ).parquet(self.results.folder)
+        return made.join(last, [TICK, "batch_id"]).select(*self.schema.names)
 
 
-def per_tick(stream: DataFrame, time_col: str, seconds: int,
-             function: Callable[[pd.DataFrame], pd.DataFrame],
-             large: Callable[[DataFrame], DataFrame], table: TickResults,
-             checkpoint: str, max_rows: int = MAX_ROWS) -> StreamingQuery:
-    """Apply ``function`` to the rows of every tick of ``seconds``, up to the last row available.
-
-    ``large`` does the same as ``function`` with a Spark DataFrame, for ticks over ``max_rows``.
-    """
-    ship_package(stream.sparkSession)
-
-    def one_tick(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        return function(rows).assign(**{TICK: key[0]})
+def per_tick(stream: DataFrame, time_col: str, seconds: int, function: TickFunction,
+             table: TickResults, checkpoint: str) -> StreamingQuery:
+    """Apply ``function`` to the rows of every tick of ``seconds``, up to the last row available."""
 
     def update(df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
         tick = F.window(time_col, f"{int(seconds)} seconds").start
-        table.rows.write(df.withColumn(TICK, tick), batch_id)
-        new = table.rows.batch(spark, batch_id)
-        first, last = new.agg(F.min(TICK), F.max(TICK)).first()
-        stored = table.rows.read(spark).where(
-            F.col(TICK).between(first, last) & (F.col("batch_id") <= batch_id))
-        stored = stored.drop("batch_id").withColumn("tick_micros", F.unix_micros(TICK))
-        touched = new.select(F.unix_micros(TICK).alias("tick_micros")).distinct()
-        sizes = stored.groupBy("tick_micros").count().where(F.col("count") > max_rows)
-        busy = [row[0] for row in sizes.join(touched, "tick_micros", "left_semi").collect()]
-        small = stored.where(~F.col("tick_micros").isin(busy)) if busy else stored
-        whole = small.join(touched, "tick_micros", "left_semi").drop("tick_micros")
-        table.results.write(
-            whole.groupBy(TICK).applyInPandas(one_tick, table.schema), batch_id)
-        for micros in busy:
-            made = large(stored.where(F.col("tick_micros") == micros).drop("tick_micros"))
-            made = made.withColumn(TICK, F.timestamp_micros(F.lit(micros)))
-            table.results.append(made.select(
-                *(F.col(f"`{f.name}`").cast(f.dataType) for f in table.schema)), batch_id)
+        table.rows.write(
+            df.withColumn(TICK, tick).withColumn(HOUR, F.expr(f"unix_seconds({TICK}) div 3600")), batch_id)
+        if not table.rows.holds(spark, batch_id):
+            return
+        touched = table.rows.batch(spark, batch_id).select(TICK, HOUR).distinct()
+        hours = [row[0] for row in touched.select(HOUR).distinct().collect()]
+        stored = table.rows.read(spark).where(F.col(HOUR).isin(hours) & (F.col("batch_id") <= batch_id))
+        whole = stored.join(touched.select(TICK), TICK, "left_semi").drop("batch_id", HOUR)
+        function(whole, table.schema, table.results.path(batch_id))
 
     return run_available(batch_writer(stream, update, checkpoint))

@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tally.streaming import jobs
-from tally.streaming.batches import BatchTable, RecordArchive
+from tally.streaming.batches import BatchTable, PartialCounts, RecordArchive
 from tally.streaming.sources import file_stream, line_stream
+from tally.streaming.ticks import TickResults, as_queries, as_tasks, per_tick
 
 T0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 TICKS = [["a b a"], ["b c"], [], ["a"], ["c"]]
@@ -241,28 +242,50 @@ def test_json_line_stream_keeps_values_and_microsecond_times(spark, tmp_path):
     assert got == expected
 
 
-@pytest.mark.parametrize("max_rows, name", [(100, "small"), (2, "large")])
-def test_function_sees_whole_ticks_also_when_split_over_micro_batches(spark, tmp_path, max_rows, name):
+def _distinct_in_pandas(tick):
     import pandas as pd
 
-    from tally.streaming.ticks import TickResults, per_tick
+    return pd.DataFrame({"different": [tick["value"].nunique()], "lines": [len(tick)]})
 
-    folder = str(tmp_path / "in")
-    start = dt.datetime(2024, 3, 1)
-    for second, value in ((0, "a"), (4, "x"), (1, "b"), (2, "a")):
-        row = [(value, start + dt.timedelta(seconds=second))]
-        spark.createDataFrame(row, "value string, ts timestamp").coalesce(1).write.mode("append").parquet(folder)
-    results = TickResults(str(tmp_path / "out"), "different bigint, lines bigint, way string")
 
-    def distinct(tick):
-        return pd.DataFrame({"different": [tick["value"].nunique()], "lines": [len(tick)], "way": ["small"]})
+def _distinct_in_spark(tick):
+    return tick.agg(F.countDistinct("value").alias("different"), F.count("*").alias("lines"))
 
-    def large(tick):
-        return tick.agg(F.countDistinct("value").alias("different"), F.count("*").alias("lines"),
-                        F.lit("large").alias("way"))
 
+@pytest.mark.parametrize("function", [as_tasks(_distinct_in_pandas), as_queries(_distinct_in_spark)])
+def test_function_sees_whole_ticks_also_when_split_over_micro_batches(spark, tmp_path, function):
+    folder = str(tmp_path / "in")
+    start = dt.datetime(2024, 3, 1)
+    # the first tick comes in three parts; the last one is in another hour and large
+    for rows in ([(0, "a")], [(4, "x")], [(1, "b")], [(2, "a")], [(3600, str(i % 700)) for i in range(5000)]):
+        timed = [(value, start + dt.timedelta(seconds=second)) for second, value in rows]
+        spark.createDataFrame(timed, "value string, ts timestamp").coalesce(1).write.mode("append").parquet(folder)
+    results = TickResults(str(tmp_path / "out"), "different bigint, lines bigint")
     per_tick(file_stream(spark, folder, "value string, ts timestamp", files_per_batch=1), "ts", 3,
-             distinct, large, results, str(tmp_path / "ck"), max_rows)
-    got = sorted((_sec(r.batch_start), r.different, r.lines, r.way) for r in results.read(spark).collect())
+             function, results, str(tmp_path / "ck"))
+    got = sorted((_sec(r.batch_start), r.different, r.lines) for r in results.read(spark).collect())
     first = _sec(start)
-    assert got == [(first, 2, 3, name), (first + 3, 1, 1, "small")]
+    assert got == [(first, 2, 3), (first + 3, 1, 1), (first + 3600, 700, 5000)]
+
+
+def test_ticks_without_rows_have_no_results(spark, tmp_path):
+    folder = tmp_path / "in"
+    folder.mkdir()
+    results = TickResults(str(tmp_path / "out"), "different bigint, lines bigint")
+    per_tick(file_stream(spark, str(folder), "value string, ts timestamp"), "ts", 3,
+             as_tasks(_distinct_in_pandas), results, str(tmp_path / "ck"))
+    assert results.read(spark).collect() == []
+
+
+def test_preview_shows_whole_counts_of_split_ticks(spark, tmp_path):
+    folder = str(tmp_path / "in")
+    start = dt.datetime(2024, 3, 1)
+    for line in ("a b c", "a b", "a"):
+        spark.createDataFrame([(line, start)], "value string, ts timestamp").coalesce(1).write.mode(
+            "append").parquet(folder)
+    partials = PartialCounts(str(tmp_path / "partials"), jobs.TICK_KEYS)
+    jobs.tick_word_count_stream(file_stream(spark, folder, "value string, ts timestamp", files_per_batch=1),
+                                "ts", 3, partials, str(tmp_path / "ck"))
+    shown = jobs.preview_ticks(spark, partials, str(tmp_path / "shown"), rows=2)
+    assert sorted((r.word, r["count"]) for r in shown.collect()) == [("a", 3), ("b", 2)]
+    assert jobs.preview_ticks(spark, partials, str(tmp_path / "none"), since=2).count() == 0
