@@ -15,8 +15,8 @@ from tally.sources.tables import read_table
 
 def late_lines(lines: DataFrame) -> DataFrame:
     """Per file: distinct lines, late lines, and the largest lateness in microseconds (null
-    when no line is late). A file delivered twice is counted once."""
-    rows = lines.select("file_name", "line_no", "sent_at").dropDuplicates(["file_name", "line_no"])
+    when no line is late). A line delivered more than once counts with its earliest time."""
+    rows = lines.groupBy("file_name", "line_no").agg(F.min("sent_at").alias("sent_at"))
     previous = rows.select(
         "file_name", (F.col("line_no") + 1).alias("line_no"), F.col("sent_at").alias("prev_sent")
     )
@@ -36,7 +36,7 @@ def run_late_lines_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Reference SQL (DuckDB dialect) for late_lines.
 LATE_LINES_SQL = """
-WITH r AS (SELECT DISTINCT ON (file_name, line_no) file_name, line_no, sent_at FROM text_lines),
+WITH r AS (SELECT file_name, line_no, min(sent_at) AS sent_at FROM text_lines GROUP BY ALL),
 j AS (SELECT a.file_name, a.sent_at, b.sent_at AS prev_sent
       FROM r a LEFT JOIN r b ON a.file_name = b.file_name AND b.line_no = a.line_no - 1)
 SELECT file_name, count(*) AS lines, count(*) FILTER (WHERE sent_at < prev_sent) AS late_lines,
