@@ -37,10 +37,11 @@ MAX_LIKE = 50
 
 
 class Node(NamedTuple):
-    """A block element: its name with class, id and role words, and the number of its parent."""
+    """A block element: its tag, its classes, id and role, of which the letters count (``post-12``
+    is ``post``), and the number of its parent."""
 
     tag: str
-    words: tuple[str, ...]
+    names: tuple[str, ...]
     parent: int
 
 
@@ -107,7 +108,8 @@ def read_page(html: str | None) -> Page:
         elif nodes[stack[-1]].tag == "p" or (tag in REPEATED and nodes[stack[-1]].tag == tag):
             stack.pop()  # a paragraph ends where the next block begins
         names = " ".join(filter(None, (x for m in _NAMES.findall(found["more"]) for x in m)))
-        node = Node(tag, tuple(_WORD.findall(names.lower())), stack[-1])
+        spelled = tuple(filter(None, ("-".join(_WORD.findall(n)) for n in names.lower().split())))
+        node = Node(tag, spelled, stack[-1])
         last, like = last_child.get(stack[-1], (-1, 0))
         if last >= 0 and nodes[last] == node:
             like += 1

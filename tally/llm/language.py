@@ -14,7 +14,6 @@ Texts that are null or have no letter get the language ``und`` and the score 0.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from itertools import product
 
@@ -45,7 +44,6 @@ MIN_LEAD = 0.2
 _LETTERS = bytes(
     ord(chr(b).lower()) if b > 127 or chr(b).isalpha() else 32 for b in range(128)
 ) + bytes(range(128, 256))
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def ngram_counts(text: str) -> np.ndarray:
@@ -91,7 +89,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float, bool]:
         """Language, score from 0 to 1, and whether the runner-up comes close."""
-        if not text or not self.languages or not _LETTER.search(text):
+        if not text or not self.languages or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0, True
         counts = ngram_counts(text)
         margins = counts @ self.weights / max(1, counts.sum())

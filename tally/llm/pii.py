@@ -111,8 +111,8 @@ _NAMES = "|".join(DIGIT_NAMES)
 #: What a disguise may look like: a bracketed sign or word, "at" and "dot" as words between parts
 #: of an address, characters without width, and spelled digits.
 _DISGUISE = re.compile(
-    rf"""(?P<at>\s*[\[({{<]\s*(?:at|@)\s*[\])}}>]\s*)
-    |(?P<dot>\s*[\[({{<]\s*(?:dot|\.)\s*[\])}}>]\s*)
+    rf"""(?P<at>(?:(?<!\s)\s++)?[\[({{<]\s*(?:at|@)\s*[\])}}>]\s*)
+    |(?P<dot>(?:(?<!\s)\s++)?[\[({{<]\s*(?:dot|\.)\s*[\])}}>]\s*)
     |(?P<words>(?<=[A-Za-z0-9_])[ ]at[ ](?=[A-Za-z0-9-]+(?:[ ]dot[ ]|\s*[\[({{<]\s*(?:dot|\.))))
     |(?P<dots>(?<=[A-Za-z0-9])[ ]dot[ ](?=[A-Za-z0-9]))
     |(?P<nothing>[​-‍⁠﻿­]+)
@@ -153,8 +153,16 @@ class Normalised(NamedTuple):
         return begin, self.source[last + 1]
 
 
-def normalise(plain: str, shortest: int = LONG_RUN) -> Normalised:
-    """Undo disguises, spelled digits in runs of at least ``shortest``; look-alikes are ASCII."""
+def _last_sign(text: str, stop: int) -> int:
+    """Where the last character before ``stop`` that is no separator ends; two are looked past."""
+    return stop - len(text[max(0, stop - 2):stop]) + len(text[max(0, stop - 2):stop].rstrip(" -"))
+
+
+def normalise(plain: str, shortest: int = LONG_RUN, ends: frozenset[int] = frozenset()) -> Normalised:
+    """Undo disguises, spelled digits in runs of at least ``shortest``; look-alikes are ASCII.
+
+    ``ends`` are places where complete numbers end: a few spelled digits after one stay words.
+    """
     parts, made, source, copied = [], [], [], []
     length = at = 0
 
@@ -171,7 +179,9 @@ def normalise(plain: str, shortest: int = LONG_RUN) -> Normalised:
         names = []
         if m.lastgroup == "digits":
             names = list(_DIGIT_NAME.finditer(plain, m.start(), m.end()))
-            if len(names) < shortest:
+            if len(names) < shortest or (
+                len(names) < LONG_RUN and _last_sign(plain, m.start()) in ends
+            ):
                 continue
         add(plain[at:m.start()], at, True)
         if names:
@@ -208,7 +218,8 @@ def find_spans(text: str | None) -> list[Span]:
     if foreign or _HINTS.search(plain):
         copies.append((normalise(plain), 0))
     if _SPELLED.search(plain):
-        copies.append((normalise(plain, 1), 1))
+        complete = frozenset(s.stop for s in spans if s.rank > 0)
+        copies.append((normalise(plain, 1, complete), 1))
     for normalised, least in copies:
         hidden = []
         for start, rank, stop in plain_spans(normalised.text):

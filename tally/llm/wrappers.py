@@ -3,8 +3,8 @@
 Pages of one host come from the same template. Every page's tree is aligned with that of the host's
 reference page by simple tree matching, which finds the largest common top-down part of two trees.
 A block of text that stands in the same node on most pages belongs to the template and is dropped,
-also between paragraphs that differ; what varies is content. Menus, adverts, footers and the like also vary, so elements that say what they are by
-their tag, class, id or role are dropped as well, and where a page marks its article, only that
+also between paragraphs that differ; what varies is content. Menus, adverts, footers and the like
+also vary, so elements that say what they are by their tag, class, id or role are dropped as well, and where a page marks its article, only that
 counts. Such an element around the article itself, like a form around the whole page, drops nothing
 in it; but of several articles those in the fewest such elements count, not teasers or comments.
 
@@ -37,6 +37,12 @@ NOISE_WORDS = frozenset(
     "pagination popup promo promotion related replies search share sharing sidebar social sponsor "
     "sponsored subscribe toolbar widget complementary contentinfo".split()
 )
+#: Words that may stand beside noise words in the name of noise within an article. There, a name
+#: with any other word, such as ``related-work``, is that of a section.
+NEUTRAL_WORDS = frozenset(
+    "area article articles bar block body box button buttons container content group icons inner item "
+    "items link links list panel post posts section stories wrap wrapper".split()
+)
 #: Noise outside an article; inside one they hold its title.
 PAGE_HEAD_WORDS = frozenset(("header", "masthead", "topbar"))
 #: Words after which a noise word tells of something that an element has or lacks, not what it is.
@@ -46,6 +52,8 @@ ARTICLE_WORDS = frozenset(("articlebody", "main"))
 HEADINGS = frozenset("header hgroup h1 h2 h3 h4 h5 h6".split())
 #: Depth to which trees are aligned. Text further down is compared as part of the node there.
 MAX_DEPTH = 100
+#: Siblings that are compared with each other at a time.
+SIBLINGS = 100
 #: Share of a host's pages on which a template's block of text stands.
 CONSTANT = 0.8
 #: Share of a node's text inside links from which it is a menu.
@@ -62,11 +70,19 @@ def _aligned(nodes: tuple[Node, ...]) -> list[int]:
     return found
 
 
+def _paired_ends(left: list, right: list) -> int:
+    """How many items both lists begin with alike."""
+    pairs = zip(left, right, strict=False)
+    return next((i for i, (a, b) in enumerate(pairs) if a != b), min(len(left), len(right)))
+
+
 @lru_cache(maxsize=4096)
 def align(left: tuple[Node, ...], right: tuple[Node, ...]) -> dict[int, int]:
     """Nodes of ``right`` and their partners in ``left`` in a largest top-down matching.
 
     Partners have the same name, their parents are partners, and their order among siblings is kept.
+    Siblings that both sides begin or end with are partners. Of the others, up to ``SIBLINGS`` are
+    compared with each other at a time, so long rows of siblings take no more than their length.
     """
 
     def children(nodes: tuple[Node, ...]) -> list[list[int]]:
@@ -78,8 +94,21 @@ def align(left: tuple[Node, ...], right: tuple[Node, ...]) -> dict[int, int]:
 
     below_left, below_right = children(left), children(right)
 
-    def match(a: int, b: int) -> tuple[int, list[tuple[int, int]]]:
+    def match(a: int, b: int) -> tuple[int, list]:
         rows, columns = below_left[a], below_right[b]
+        names = [left[i][:2] for i in rows], [right[j][:2] for j in columns]
+        first = _paired_ends(*names)
+        last = _paired_ends(names[0][first:][::-1], names[1][first:][::-1])
+        ends = [*zip(rows[:first], columns[:first]), *zip(rows[len(rows) - last:], columns[len(columns) - last:])]
+        found = [match(i, j) for i, j in ends]
+        rows, columns = rows[first:len(rows) - last], columns[first:len(columns) - last]
+        parts = -(-max(len(rows), len(columns)) // SIBLINGS)
+        for part in range(parts):
+            found.append(match_some(*(some[part * len(some) // parts:(part + 1) * len(some) // parts]
+                                      for some in (rows, columns))))
+        return sum(size for size, _ in found) + 1, [*(pairs for _, pairs in found), (a, b)]
+
+    def match_some(rows: list[int], columns: list[int]) -> tuple[int, list]:
         best: list[tuple[int, list]] = [(0, [])] * (len(columns) + 1)
         for i in rows:
             above, best = best, [(0, [])]
@@ -90,7 +119,7 @@ def align(left: tuple[Node, ...], right: tuple[Node, ...]) -> dict[int, int]:
                     if above[k][0] + size > choice[0]:
                         choice = above[k][0] + size, [above[k][1], pairs]
                 best.append(choice)
-        return best[-1][0] + 1, [best[-1][1], (a, b)]
+        return best[-1]
 
     partners: dict[int, int] = {}
     waiting: list = [match(0, 0)[1]]
@@ -138,6 +167,21 @@ def template_blocks(reference: str, pages: int, same: dict[int, int]) -> list[in
     return constant if size and size.most_common(1)[0][0] in varying else []
 
 
+def _told(name: str) -> set[str]:
+    """The words of a class, id or role that tell what an element is."""
+    words = name.split("-")
+    return {word for before, word in zip(("", *words), words, strict=False) if before not in MODIFIERS}
+
+
+def _is_noise(names: tuple[str, ...], in_article: bool) -> bool:
+    """Whether one of an element's names tells of noise, within an article by all of its words."""
+    return any(
+        _told(name) & NOISE_WORDS
+        and not (in_article and set(name.split("-")) - NOISE_WORDS - NEUTRAL_WORDS)
+        for name in names
+    )
+
+
 @lru_cache(maxsize=4096)
 def _roles(nodes: tuple[Node, ...]) -> tuple[list[int], list[bool]]:
     """For each node: how many noise elements its article lies in, -1 outside articles, and whether
@@ -148,11 +192,10 @@ def _roles(nodes: tuple[Node, ...]) -> tuple[list[int], list[bool]]:
         wraps[nodes[i].parent] |= wraps[i]
     article, depth = [-1], [0]
     for node, is_wrapper in zip(nodes[1:], wraps[1:], strict=True):
-        words = {word for before, word in zip(("", *node.words), node.words, strict=False)
-                 if before not in MODIFIERS}
-        is_noise = node.tag in NOISE_TAGS or not words.isdisjoint(NOISE_WORDS)
-        if node.tag == "form" and is_wrapper:
-            is_noise = not words.isdisjoint(NOISE_WORDS)
+        words = set().union(*map(_told, node.names))
+        is_noise = _is_noise(node.names, article[node.parent] >= 0)
+        if node.tag != "form" or not is_wrapper:
+            is_noise |= node.tag in NOISE_TAGS
         if article[node.parent] < 0 and (
             node.tag == "header" or not words.isdisjoint(PAGE_HEAD_WORDS)
         ):

@@ -3,6 +3,7 @@
 import itertools
 import os
 import random
+import time
 
 import corpus_pipeline
 import numpy as np
@@ -150,6 +151,24 @@ def test_noise_is_recognised_at_any_depth():
     assert wrappers.main_text("<div>" * 50_000 + "text") == "text"
 
 
+def test_sections_of_an_article_stay_and_noise_in_it_goes():
+    sections = ["section id=related-work", "section id=social-history", "div class=search-results-analysis"]
+    noise = ["div class=share-buttons", "div class='related posts'", "div id=related-posts-2"]
+    inside = "".join(f"<{name}>{name.split('=')[1]}</{name.split()[0]}>" for name in [*sections, *noise])
+    assert wrappers.main_text(f"<article><h1>Title</h1>{inside}</article>") == (
+        "Title\nrelated-work\nsocial-history\nsearch-results-analysis")
+
+
+def test_long_rows_of_siblings_are_aligned_in_good_time():
+    def page(count, word):
+        return wrappers.read_page("".join(f"<h2>{word}</h2><p>{word} {i}</p>" for i in range(count)) + "<ul></ul>")
+
+    start = time.process_time()
+    long, longer = page(9_000, "a").nodes, page(10_000, "b").nodes
+    assert len(wrappers.align(long, longer)) == len(long)
+    assert time.process_time() - start < 10
+
+
 ARTICLE = "<article><h1>Title</h1><p>Some text.</p><div class=share>Share</div></article>"
 
 
@@ -183,6 +202,8 @@ def test_mixed_and_wordless_texts(spark):
     model = language.fit_languages(spark.createDataFrame(rows, "text string, lang string"))
     assert model.predict("the dog and the cat")[0] == "en"
     assert [model.predict(t) for t in (None, "", "12 !")] == [("und", 0.0, True)] * 3
+    for signs in ("½", "²", "Ⅷ 12", "", None):
+        assert model.predict(signs)[0] == language.UNKNOWN
     nothing = language.fit_languages(spark.createDataFrame([], "text string, lang string"))
     assert nothing.predict("text")[0] == "und"
 
