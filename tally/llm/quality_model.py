@@ -1,9 +1,8 @@
 """Score the quality of texts with a linear model over naive Bayes features.
 
-A text's features are which n-grams of its words, in lower case, occur in it, however often, and how
-varied its words are. Words are also turned into shapes, whose n-grams tell of texts with words never
-seen before: a shape is a word's pattern of lower case, capitals, digits and signs, or a repeat mark
-if it equals the word before. Every indicator is scaled by the log
+A text is turned into shapes: each word becomes its pattern of lower case, capitals, digits and
+signs, or a repeat mark if it equals the word before. Its features are which n-grams of shapes
+occur in it, however often, and how varied its words are. Every indicator is scaled by the log
 ratio of its frequency in good and in poor texts, and a linear model with hinge loss is fitted to
 the scaled indicators by dual coordinate descent.
 
@@ -27,11 +26,8 @@ from tally.llm.labels import is_held_out
 from tally.session import run_dir
 from tally.sources.tables import read_table
 
-#: N-grams of shapes fall into the first buckets, those of words into as many as are left.
-SHAPE_FEATURES = 1 << 13
-FEATURES = 1 << 16
-SHAPE_ORDERS = (1, 2, 3)
-WORD_ORDERS = (1, 2)
+FEATURES = 1 << 13
+ORDERS = (1, 2, 3)
 #: Labelled texts that the linear model is fitted to, chosen by a hash of their id.
 MAX_FITTED = 8_000
 PASSES = 30
@@ -50,31 +46,20 @@ _SHAPES = bytes(
 _RUNS = re.compile(rb"(.)\1+", re.DOTALL)
 
 
-class Numbers(dict):
-    """The numbers of a word and of its shape, remembered by word; a full memory starts again."""
+class Shapes(dict):
+    """Numbers of words' shapes, remembered by word; a full memory starts again."""
 
-    LIMIT = 300_000
+    LIMIT = 500_000
 
     def __missing__(self, word: bytes) -> int:
         if len(self) > self.LIMIT:
             self.clear()
         shape = zlib.crc32(_RUNS.sub(rb"\1", word.translate(_SHAPES)))
-        self[word] = zlib.crc32(word.lower()) << 32 | shape
-        return self[word]
+        self[word] = shape
+        return shape
 
 
-_numbers = Numbers()
-
-
-def _buckets(numbers: np.ndarray, orders: tuple[int, ...], first: int, last: int) -> list[np.ndarray]:
-    """The buckets, from ``first`` to before ``last``, of all n-grams of ``numbers``."""
-    found, window = [], numbers
-    for order in orders:
-        if order > 1:
-            window = window[:-1] * np.uint64(0x9E3779B97F4A7C15) + numbers[order - 1 :]
-        mixed = (window + np.uint64(order)) * np.uint64(0xBF58476D1CE4E5B9)
-        found.append(np.uint64(first) + (mixed >> np.uint64(32)) % np.uint64(last - first))
-    return found
+_shapes = Shapes()
 
 
 def features(text: str | None) -> np.ndarray:
@@ -82,16 +67,18 @@ def features(text: str | None) -> np.ndarray:
     words = text.encode("utf-8", "replace").split() if text else []
     if not words:
         return np.array([0])
-    numbers = np.fromiter(map(_numbers.__getitem__, words), np.uint64, len(words))
-    shapes = numbers & np.uint64(0xFFFFFFFF)
-    shapes[1:][numbers[1:] == numbers[:-1]] = 1
+    shapes = np.fromiter(map(_shapes.__getitem__, words), np.uint64, len(words))
+    repeats = [False, *(a == b for a, b in zip(words, words[1:], strict=False))]
+    shapes[np.array(repeats)] = 1
     variety = len(set(words)) * 8 // len(words)
     length = min(len(words), 1 << 12).bit_length()
-    found = [
-        np.array([1 + variety, 16 + length], np.uint64),
-        *_buckets(shapes, SHAPE_ORDERS, 32, SHAPE_FEATURES),
-        *_buckets(numbers >> np.uint64(32), WORD_ORDERS, SHAPE_FEATURES, FEATURES),
-    ]
+    found = [np.array([1 + variety, 16 + length], np.uint64)]
+    window = shapes
+    for order in ORDERS:
+        if order > 1:
+            window = window[:-1] * np.uint64(0x9E3779B97F4A7C15) + shapes[order - 1 :]
+        mixed = (window + np.uint64(order)) * np.uint64(0xBF58476D1CE4E5B9)
+        found.append(32 + (mixed >> np.uint64(32)) % np.uint64(FEATURES - 32))
     return np.unique(np.concatenate(found)).astype(np.int64)
 
 

@@ -219,16 +219,6 @@ def test_pipeline_stages_keep_columns(spark, request, rows):
     assert all(len(row.ids) == row.length for row in packed.collect())
 
 
-def test_quality_is_learnt_from_words_of_equal_shape(spark):
-    # Texts made up for the test: both kinds look alike but for their words.
-    random.seed(9)
-    kinds = {1: "river stone garden window letter".split(), 0: "cheap offer prizes clicks winner".split()}
-    rows = [(i, " ".join(random.choices(kinds[i % 2], k=12)), i % 2) for i in range(200)]
-    table = spark.createDataFrame(rows, "doc_id bigint, text string, quality int")
-    model = quality_model.fit_quality(quality_model.with_features(table).join(table.drop("text"), "doc_id"))
-    assert model.score("garden letter stone") > 0.5 > model.score("winner offer cheap")
-
-
 def test_quality_of_odd_texts_and_without_labels(spark, odd, empty):
     scored = quality_model.with_features(odd.union(odd))
     assert scored.count() == 2 * odd.count() and quality_model.with_features(empty).count() == 0
