@@ -3,7 +3,8 @@
 All shingles have one global order, rare ones first. It is cut into vertical fragments, so that the
 overlap of two sets is the sum of their overlaps in each fragment:
 
-1. Texts with equal sets become one set. Shingles that many texts share are counted.
+1. Texts with equal sets become one set. Repeated shingles are counted in a table of fixed size, in
+   the slot that their hash names; the slot's count decides a shingle's place in the order.
 2. The first fragment of a set is its prefix: two similar sets must share some of it, and enough of
    it. Sets that stand under the same prefix shingle are compared with a leader among them, and
    similar ones form components. This is repeated with other leaders while it links many sets.
@@ -23,9 +24,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,10 +42,11 @@ SIMILAR = 75
 FRAGMENTS = 4
 #: Shingles counted together; those found once among them are not counted.
 COUNTED_AT_ONCE = 4_000_000
-#: Shingles found in at least so many texts come last in the global order, the most frequent ones
-#: at the very end; at most ``MAX_FREQUENT`` of them, which bounds what every task must know.
+#: Slots of the table of counts, a power of two. Every task knows the table, one byte a slot.
+SLOTS = 1 << 22
+#: Slots with lower counts are not told apart. Above, the order has so many levels for each doubling.
 FREQUENT = 30
-MAX_FREQUENT = 1_000_000
+LEVELS_PER_DOUBLING = 4
 SURVEY_SCHEMA = "doc_id bigint, n bigint, key bigint, sketch array<bigint>"
 PREFIX_SCHEMA = "shingle bigint, set_id bigint, n int, place int, familiar int, frequent boolean"
 #: Leaders that the sets of a group meet per turn, and the share of compared sets, as one in so many,
@@ -114,33 +118,73 @@ def prefix_size(n):
     return n - (SIMILAR * n + 99) // 100 + 1
 
 
-def _frequent_shingles(survey: DataFrame) -> np.ndarray:
-    """The most frequent shingles, by ascending frequency."""
+class ShingleOrder(NamedTuple):
+    """The global order of shingles: by the level of their slot's count, then by hash."""
+
+    levels: np.ndarray
+    #: The level from which shingles count as frequent.
+    frequent: int
+    #: The places where the fragments after the first begin.
+    bounds: np.ndarray
+
+    def levels_of(self, shingles: np.ndarray) -> np.ndarray:
+        return self.levels[(shingles % np.uint64(SLOTS)).astype(np.int64)]
+
+    def places(self, shingles: np.ndarray) -> np.ndarray:
+        """Numbers that ascend in the global order."""
+        level = self.levels_of(shingles).astype(np.uint64)
+        return (level << np.uint64(56)) | (shingles >> np.uint64(8))
+
+    def fragments(self, shingles: np.ndarray) -> list[np.ndarray]:
+        places = self.places(shingles)
+        order = np.argsort(places)
+        return np.split(shingles[order], np.searchsorted(places[order], self.bounds))
+
+
+def order_shingles(slots: np.ndarray, levels: np.ndarray, total: int) -> ShingleOrder:
+    """The order in which the given slots have the given levels, from 1, and all others level 0.
+
+    ``total`` is the size of all sets together; the fragments hold about equal parts of it. Slots
+    fill up as the input grows, so a frequent shingle's slot has at least twice the mean count.
+    """
+    table = np.zeros(SLOTS, np.uint8)
+    table[slots] = levels
+    typical = FREQUENT * 2.0 ** ((np.arange(256) - 0.5) / LEVELS_PER_DOUBLING)
+    held = np.bincount(table, minlength=256) * typical
+    held[0] = 0
+    frequent = max(1, int(np.searchsorted(typical, 2 * held.sum() / SLOTS)))
+    held[0] = max(total - held.sum(), 0)
+    ends = np.cumsum(held)
+    cuts = ends[-1] * np.arange(1, FRAGMENTS) / FRAGMENTS
+    level = np.searchsorted(ends, cuts)
+    within = (cuts - (ends - held)[level]) / np.maximum(held[level], 1)
+    bounds = (level.astype(np.uint64) << np.uint64(56)) + (within * 2.0**56).astype(np.uint64)
+    return ShingleOrder(table, frequent, bounds)
+
+
+def _global_order(survey: DataFrame) -> ShingleOrder:
+    total = survey.filter("doc_id is not null").agg(F.sum("n")).first()[0] or 0
+    level = 1 + F.floor(LEVELS_PER_DOUBLING * F.log2(F.col("n") / FREQUENT))
     found = (
         survey.filter("doc_id is null")
-        .groupBy("key")
+        .groupBy(F.col("key").bitwiseAND(SLOTS - 1).cast("int").alias("slot"))
         .agg(F.sum("n").alias("n"))
         .filter(F.col("n") >= FREQUENT)
-        .orderBy(F.desc("n"), "key")
-        .limit(MAX_FREQUENT)
-        .select("key")
-        .toPandas()
+        .select("slot", level.cast("short").alias("level"))
+        .toArrow()
     )
-    return found["key"].to_numpy(np.int64)[::-1]
+    return order_shingles(found["slot"].to_numpy(), found["level"].to_numpy(), total)
 
 
-def _prefixes(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
+def _prefixes(texts: DataFrame, order: Broadcast[ShingleOrder]) -> DataFrame:
     """(shingle, set_id, n, place, familiar, frequent): the prefix of every set, at most once per
     task, with each shingle's place in it.
 
     ``familiar`` says how many in a thousand of the set's shingles are frequent. Of a large group of
     near copies, the text that the others were made from has the highest value.
     """
-    order = np.argsort(frequent)
-    known = texts.sparkSession.sparkContext.broadcast((frequent[order], order))
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shared, ranks = known.value
         seen: set[int] = set()
         for batch in batches:
             made: list[tuple] = []
@@ -150,18 +194,14 @@ def _prefixes(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
                 if not len(shingles) or key in seen:
                     continue
                 seen.add(key)
-                own = _signed(shingles)
-                rank = np.full(len(own), -1)
-                if len(shared):
-                    place = np.minimum(np.searchsorted(shared, own), len(shared) - 1)
-                    rank = np.where(shared[place] == own, ranks[place], -1)
-                size = prefix_size(len(own))
-                rare = np.flatnonzero(rank < 0)[:size]
-                if len(rare) < size:
-                    last = np.flatnonzero(rank >= 0)
-                    rare = np.concatenate([rare, last[np.argsort(rank[last])][: size - len(rare)]])
-                familiar = 1000 * np.count_nonzero(rank >= 0) // len(own)
-                made.append((own[rare], rank[rare] >= 0, key, len(own), familiar))
+                frequent = order.value.levels_of(shingles) >= order.value.frequent
+                # equal places keep the order of their hashes
+                first = np.argsort(order.value.places(shingles), kind="stable")
+                first = first[: prefix_size(len(shingles))]
+                familiar = 1000 * np.count_nonzero(frequent) // len(shingles)
+                made.append(
+                    (_signed(shingles[first]), frequent[first], key, len(shingles), familiar)
+                )
             if made:
                 lengths = [len(m[0]) for m in made]
                 yield pa.RecordBatch.from_arrays(
@@ -176,9 +216,7 @@ def _prefixes(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
                     names=["shingle", "set_id", "n", "place", "familiar", "frequent"],
                 )
 
-    return texts.select("text").mapInArrow(
-        work, PREFIX_SCHEMA
-    )
+    return texts.select("text").mapInArrow(work, PREFIX_SCHEMA)
 
 
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -232,35 +270,38 @@ def _sent_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= MAX_BROADCAST else rows
 
 
-def _fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut the set of each row (text, own, a, b) into fragments of the hash range.
+def _cut_sets(rows: DataFrame, order: Broadcast[ShingleOrder]) -> DataFrame:
+    """(a, b, fragment, shingles): the set of each row (text, own, a, b), cut along the global order.
 
     ``own`` is the set that is wanted; another text under the same doc_id is passed over.
     """
-    bounds = np.array([i * 2**64 // FRAGMENTS for i in range(1, FRAGMENTS)], np.uint64)
-    for batch in batches:
-        parts: list[bytes] = []
-        wanted: list[int] = []
-        text, shingles, key = None, np.zeros(0, np.uint64), 0
-        pairs = zip(*(batch.column(c).to_pylist() for c in ("text", "own")), strict=True)
-        for i, (other, own) in enumerate(pairs):
-            if other != text:
-                text, shingles = other, shingle_set(other)
-                key = set_id(shingles)
-            if key == own:
-                wanted.append(i)
-                cuts = np.split(shingles, np.searchsorted(shingles, bounds))
-                parts += [cut.tobytes() for cut in cuts]
-        rows = np.repeat(np.array(wanted, np.int64), FRAGMENTS)
-        yield pa.RecordBatch.from_arrays(
-            [
-                batch.column("a").take(pa.array(rows)),
-                batch.column("b").take(pa.array(rows)),
-                pa.array(np.tile(np.arange(FRAGMENTS, dtype=np.int32), len(wanted))),
-                pa.array(parts, pa.binary()),
-            ],
-            names=["a", "b", "fragment", "shingles"],
-        )
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts: list[bytes] = []
+            wanted: list[int] = []
+            text, key, cuts = None, None, []
+            pairs = zip(*(batch.column(c).to_pylist() for c in ("text", "own")), strict=True)
+            for i, (other, own) in enumerate(pairs):
+                if key is None or other != text:
+                    text, shingles = other, shingle_set(other)
+                    key = set_id(shingles)
+                    cuts = [cut.tobytes() for cut in order.value.fragments(shingles)]
+                if key == own:
+                    wanted.append(i)
+                    parts += cuts
+            rows = np.repeat(np.array(wanted, np.int64), FRAGMENTS)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column("a").take(pa.array(rows)),
+                    batch.column("b").take(pa.array(rows)),
+                    pa.array(np.tile(np.arange(FRAGMENTS, dtype=np.int32), len(wanted))),
+                    pa.array(parts, pa.binary()),
+                ],
+                names=["a", "b", "fragment", "shingles"],
+            )
+
+    return rows.mapInArrow(work, "a bigint, b bigint, fragment int, shingles binary")
 
 
 def _overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -299,9 +340,10 @@ def _likely(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
-def _similar(pairs: DataFrame, texts: DataFrame, sets: DataFrame) -> DataFrame:
+def _similar(
+    pairs: DataFrame, texts: DataFrame, sets: DataFrame, order: Broadcast[ShingleOrder]
+) -> DataFrame:
     """Those of the pairs (a, b, n, m) of sets whose whole overlap makes them similar."""
-    schema = "a bigint, b bigint, fragment int, shingles binary"
     pairs = stored(_likely(pairs, sets), "likely-pairs")
     mine = pairs.select(F.col("a_doc").alias("doc_id"), F.col("a").alias("own"), "a", "b")
     other = pairs.select(
@@ -309,9 +351,9 @@ def _similar(pairs: DataFrame, texts: DataFrame, sets: DataFrame) -> DataFrame:
         "b",
     ).distinct()
     left, right = (
-        texts.join(_sent_if_small(wanted), "doc_id")
-        .select("text", "own", "a", "b")
-        .mapInArrow(_fragments, schema)
+        _cut_sets(
+            texts.join(_sent_if_small(wanted), "doc_id").select("text", "own", "a", "b"), order
+        )
         for wanted in (mine, other)
     )
     # the largest count per fragment: a row that stands twice in the input counts once
@@ -424,9 +466,10 @@ def link_similar(rows: DataFrame) -> DataFrame:
         "sets",
     )
 
+    order = spark.sparkContext.broadcast(_global_order(survey))
     dealt = F.when(F.col("frequent"), F.col("set_id")).otherwise(F.col("shingle"))
     shared = stored(
-        _prefixes(texts, _frequent_shingles(survey))
+        _prefixes(texts, order)
         .repartition(dealt)
         .sortWithinPartitions("shingle", "set_id")
         .mapInArrow(_shared, PREFIX_SCHEMA)
@@ -436,13 +479,13 @@ def link_similar(rows: DataFrame) -> DataFrame:
     links, placed = None, shared.withColumn("component", F.col("set_id"))
     for turn in count():
         pairs = stored(_to_leaders(placed, turn), "pairs")
-        found = stored(_similar(pairs, texts, sets), "links")
+        found = stored(_similar(pairs, texts, sets, order), "links")
         links = found if links is None else links.union(found)
         placed = _placed(shared, connected_components(links))
         if found.count() * WORTHWHILE <= pairs.count():
             break
     rest = stored(_across(stored(_still_open(placed), "open-shingles")), "pairs")
-    components = connected_components(links.union(_similar(rest, texts, sets)))
+    components = connected_components(links.union(_similar(rest, texts, sets, order)))
 
     linked = sets.drop("sketch").join(
         components.withColumnRenamed("node", "set_id"), "set_id", "left"

@@ -81,6 +81,23 @@ def test_similar_documents_equal_all_pairs(spark, odd, empty):
     assert ngram_join.link_similar(empty).count() == 0
 
 
+def test_fragments_follow_the_order_of_shingles():
+    draw = np.random.default_rng(7)
+    hashes = np.unique(draw.integers(0, 2**64, 40_000, np.uint64))
+    slots = np.unique(hashes[::4] % np.uint64(ngram_join.SLOTS)).astype(np.int64)
+    for total in (0, len(hashes), 10**9):  # levels for a quarter of the shingles, or for none
+        busy = slots if total else slots[:0]
+        order = ngram_join.order_shingles(busy, 1 + busy % 40, total)
+        parts = order.fragments(hashes)
+        assert len(parts) == ngram_join.FRAGMENTS
+        places = order.places(np.concatenate(parts))
+        assert np.all(places[1:] >= places[:-1])
+        assert np.array_equal(np.sort(np.concatenate(parts)), hashes)
+    everywhere = np.arange(ngram_join.SLOTS)
+    full = ngram_join.order_shingles(everywhere, np.where(everywhere % 100, 50, 90), 10**12)
+    assert np.mean(full.levels_of(hashes) >= full.frequent) < 0.02
+
+
 def test_sketches_differ_in_no_more_bits_than_sets_in_shingles():
     draw = np.random.default_rng(5)
     hashes = draw.integers(0, 2**63, 4000, np.uint64)
