@@ -34,6 +34,19 @@ def test_exact_copies(odd, empty):
     assert exact_copies.drop_copies(empty).count() == 0
 
 
+def test_copies_equal_groups_of_equal_texts(spark):
+    random.seed(11)
+    texts = [None, *("".join(random.choices("aA \n", k=random.randint(0, 4))) for _ in range(2000))]
+    ids = random.sample(range(-5000, 5000), len(texts))
+    groups = {}
+    for i, text in zip(ids, texts, strict=True):
+        groups.setdefault(text or "", []).append(i)
+    rows = spark.createDataFrame(list(zip(ids, texts, strict=True)), "doc_id bigint, text string")
+    found = {(r.own_id, r.keep_id, r.group_size) for r in exact_copies.find_copies(rows).collect()}
+    assert found == {(i, max(own), len(own)) for own in groups.values() for i in own}
+    assert {r.doc_id for r in exact_copies.drop_copies(rows).collect()} == set(map(max, groups.values()))
+
+
 def test_forgotten_digests_leave_the_index(odd):
     entries = exact_copies.index_texts(odd)
     gone = entries.filter("group_size > 1")
