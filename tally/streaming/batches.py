@@ -147,7 +147,8 @@ class PartialCounts(BatchTable):
         upto = versions.agg(F.max("upto")).first()[0]
         return upto, versions.where(F.col("upto") == upto).drop("upto")
 
-    def _parts(self, spark: SparkSession, newest: int | None = None) -> DataFrame:
+    def parts(self, spark: SparkSession, newest: int | None = None) -> DataFrame:
+        """The newest compaction and the partials of later batches, up to batch ``newest``."""
         upto, base = self._latest_compaction(spark)
         partials = self.read(spark)
         if upto is not None:
@@ -161,7 +162,7 @@ class PartialCounts(BatchTable):
 
     def merged(self, spark: SparkSession) -> DataFrame:
         """Final counts: the newest compaction plus the partials of later batches."""
-        return merged_counts(self._parts(spark), self.keys, self.count)
+        return merged_counts(self.parts(spark), self.keys, self.count)
 
     def compact(self, spark: SparkSession, checkpoint: str) -> int | None:
         """Fold every batch that the query with this checkpoint has finished into a new compacted
@@ -171,7 +172,7 @@ class PartialCounts(BatchTable):
         upto, _ = self._latest_compaction(spark)
         if newest is None or (upto is not None and upto >= newest):
             return upto
-        merged_counts(self._parts(spark, newest), self.keys, self.count).write.mode(
+        merged_counts(self.parts(spark, newest), self.keys, self.count).write.mode(
             "overwrite").parquet(f"{self.compacted}/upto={int(newest)}")
         return int(newest)
 

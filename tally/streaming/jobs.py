@@ -59,19 +59,37 @@ def tick_key_counts(df: DataFrame, time_col: str, seconds: int, key: str,
     return count_by_key(df.select(tick.alias("batch_start"), key), ["batch_start", key], count_name)
 
 
+#: Windows are summed in stretches of this many times their length.
+STRETCH = 300
+
+
 def windows_of_ticks(counts: DataFrame, length: int, slide: int, key: str,
                      count_name: str = "count") -> DataFrame:
     """``window_start, window_end, <key>, <count>`` over windows of ``length`` seconds every
-    ``slide`` seconds, from counts per tick of ``slide`` seconds. Each count, not each row, goes
-    into the ``length / slide`` windows that its tick lies in."""
+    ``slide`` seconds, from counts per tick of ``slide`` seconds, of which a tick may have several.
+
+    The counts are shuffled once, by key and stretch of time, before they are spread over windows. A
+    tick gives the windows that hold it and no earlier tick of its key; what later ticks add to
+    them is summed over the ticks that follow.
+    """
     if length % slide:
         raise ValueError("length must be a multiple of slide")
-    back = F.explode(F.sequence(F.lit(0), F.lit(length - slide), F.lit(slide))).alias("back")
-    start = F.timestamp_seconds(F.unix_seconds("batch_start") - F.col("back"))
-    end = F.timestamp_seconds(F.unix_seconds("batch_start") - F.col("back") + length)
-    spread = counts.select("batch_start", key, count_name, back).select(
-        start.alias("window_start"), end.alias("window_end"), key, count_name)
-    return merged_counts(spread, ["window_start", "window_end", key], count_name)
+    span, back = length * STRETCH, length - slide
+    tick = F.unix_seconds("batch_start")
+    stretches = F.sequence(F.floor((tick - back) / span), F.floor(tick / span))
+    placed = counts.select(tick.alias("_tick"), key, F.col(count_name).alias("_count"),
+                           F.explode(stretches).alias("_stretch"))
+    ticks = Window.partitionBy("_stretch", key).orderBy("_tick")
+    sums = F.array(*(F.sum("_count").over(ticks.rangeBetween(0, ahead)) for ahead in range(back, -1, -slide)))
+    spread = placed.select("_stretch", "_tick", key, F.lag("_tick").over(ticks).alias("_before"), sums.alias("_sums"))
+    start = F.col("_tick") - F.col("_earlier") * slide
+    return (
+        spread.select("*", F.posexplode("_sums").alias("_earlier", "_sum")).withColumn("_start", start)
+        .where("_before IS NULL OR _before < _start").where(F.floor(F.col("_start") / span) == F.col("_stretch"))
+        .select(F.timestamp_seconds("_start").alias("window_start"),
+                F.timestamp_seconds(F.col("_start") + length).alias("window_end"),
+                key, F.col("_sum").cast("bigint").alias(count_name))
+    )
 
 
 # ---- streaming queries -------------------------------------------------------------------
@@ -130,13 +148,12 @@ TICK_KEYS = ("batch_start", "word")
 
 
 def tick_word_count_result(spark: SparkSession, partials: BatchTable) -> DataFrame:
-    return _merged(spark, partials, TICK_KEYS, "count")
+    return merged_counts(_parts(spark, partials), TICK_KEYS)
 
 
-def _merged(spark: SparkSession, partials: BatchTable, keys, count: str) -> DataFrame:
-    if isinstance(partials, PartialCounts):
-        return partials.merged(spark)
-    return merged_counts(partials.read(spark), list(keys), count)
+def _parts(spark: SparkSession, partials: BatchTable) -> DataFrame:
+    """Counts per tick, one for each micro-batch that has touched it."""
+    return partials.parts(spark) if isinstance(partials, PartialCounts) else partials.read(spark)
 
 
 def sliding_word_count_stream(stream: DataFrame, time_col: str, partials: BatchTable,
@@ -149,7 +166,7 @@ def sliding_word_count_stream(stream: DataFrame, time_col: str, partials: BatchT
 
 def sliding_word_count_result(spark: SparkSession, partials: BatchTable, length: int = 12,
                               slide: int = 3) -> DataFrame:
-    return windows_of_ticks(tick_word_count_result(spark, partials), length, slide, "word")
+    return windows_of_ticks(_parts(spark, partials), length, slide, "word")
 
 
 def sliding_count_stream(stream: DataFrame, time_col: str, key: str, partials: BatchTable,
@@ -162,8 +179,7 @@ def sliding_count_stream(stream: DataFrame, time_col: str, key: str, partials: B
 
 def sliding_count_result(spark: SparkSession, partials: BatchTable, key: str, length: int = 12,
                          slide: int = 3, count_name: str = "records") -> DataFrame:
-    ticks = _merged(spark, partials, ("batch_start", key), count_name)
-    return windows_of_ticks(ticks, length, slide, key, count_name)
+    return windows_of_ticks(_parts(spark, partials), length, slide, key, count_name)
 
 
 def running_count_stream(keys: DataFrame, key_cols: Sequence[str], snapshots: BatchTable,

@@ -74,6 +74,23 @@ def test_sliding_windows_of_twelve_seconds_every_three(spark, tmp_path):
                    6: {"a": 1, "c": 1}, 7: {"c": 1}}
 
 
+def test_windows_are_summed_in_one_shuffle_also_over_the_ends_of_stretches(spark):
+    """Ticks around the end of a stretch, most of them counted in two parts."""
+    end = 1_704_067_200  # a multiple of the stretch and of an hour
+    parts = [(end + 3 * k, word, 1 + (k + part) % 3) for k in (-5, -4, -2, -1, 0, 1, 4, 9) for word in "ab"
+             for part in range(2 if word == "a" else 1)]
+    counts = spark.createDataFrame(parts, "t bigint, word string, count bigint").select(
+        F.timestamp_seconds("t").alias("batch_start"), "word", "count")
+    expected = {}
+    for second, word, count in parts:
+        for start in range(second - 9, second + 1, 3):
+            expected[start, word] = expected.get((start, word), 0) + count
+    windows = jobs.windows_of_ticks(counts, 12, 3, "word")
+    rows = windows.select(F.unix_seconds("window_start"), "word", "count").collect()
+    assert len(rows) == len(expected) and {(r[0], r[1]): r[2] for r in rows} == expected
+    assert windows._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
 def test_replay_keeps_batch_ids_and_a_replayed_batch_overwrites(spark, tmp_path):
     _stage(str(tmp_path / "in"))
     table = BatchTable(str(tmp_path / "out"))
