@@ -91,8 +91,9 @@ def per_tick(stream: DataFrame, time_col: str, seconds: int, function: TickFunct
     def update(df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
         tick = F.window(time_col, f"{int(seconds)} seconds").start
-        table.rows.write(
-            df.withColumn(TICK, tick).withColumn(HOUR, F.expr(f"unix_seconds({TICK}) div 3600")), batch_id)
+        timed = df.withColumn(TICK, tick).withColumn(HOUR, F.expr(f"unix_seconds({TICK}) div 3600"))
+        # in order of time, so that an hour's rows lie in one file or a few, not in one of every task
+        table.rows.write(timed.repartitionByRange(HOUR, TICK), batch_id)
         if not table.rows.holds(spark, batch_id):
             return
         touched = table.rows.batch(spark, batch_id).select(TICK, HOUR).distinct()

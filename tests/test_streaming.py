@@ -285,6 +285,18 @@ def test_function_sees_whole_ticks_also_when_split_over_micro_batches(spark, tmp
     assert got == [(first, 2, 3), (first + 3, 1, 1), (first + 3600, 700, 5000)]
 
 
+def test_rows_of_an_hour_lie_in_few_files(spark, tmp_path):
+    folder, hours = str(tmp_path / "in"), 12
+    start = dt.datetime(2024, 3, 1)
+    timed = [(str(i), start + dt.timedelta(hours=i % hours, seconds=i)) for i in range(960)]
+    spark.createDataFrame(timed, "value string, ts timestamp").repartition(8).write.parquet(folder)
+    results = TickResults(str(tmp_path / "out"), "different bigint, lines bigint")
+    per_tick(spark.readStream.schema("value string, ts timestamp").option("maxFilesPerTrigger", 8).parquet(folder),
+             "ts", 3600, as_tasks(_distinct_in_pandas), results, str(tmp_path / "ck"))
+    assert sum(r.lines for r in results.read(spark).collect()) == 960
+    assert len(list((tmp_path / "out" / "rows").rglob("*.parquet"))) <= hours + 8
+
+
 def test_ticks_without_rows_have_no_results(spark, tmp_path):
     folder = tmp_path / "in"
     folder.mkdir()
