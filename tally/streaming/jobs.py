@@ -128,17 +128,25 @@ def tick_word_count_stream(stream: DataFrame, time_col: str, seconds: int, parti
         tick_word_count_writer(stream, time_col, seconds, partials, checkpoint, nonword))
 
 
-def preview_ticks(spark: SparkSession, partials: BatchTable, folder: str, rows: int = PREVIEW_ROWS,
-                  since: int = -1) -> DataFrame:
-    """Write the ``rows`` most frequent words of each tick to the new ``folder`` and print a few.
+def first_of_ticks(spark: SparkSession, partials: BatchTable, rows: int = PREVIEW_ROWS,
+                   since: int = -1) -> DataFrame:
+    """The ``rows`` most frequent words of each tick, numbered by ``rn``.
 
     They are taken from a tick's whole counts, also if its lines came in several micro-batches.
     ``since`` leaves out the ticks that no micro-batch after it has touched.
     """
-    touched = partials.read(spark).where(F.col("batch_id") > since).select("batch_start").distinct()
-    counts = tick_word_count_result(spark, partials).join(touched, "batch_start", "left_semi")
+    counts = tick_word_count_result(spark, partials)
+    if since >= 0:
+        touched = partials.read(spark).where(F.col("batch_id") > since).select("batch_start").distinct()
+        counts = counts.join(touched, "batch_start", "left_semi")
     first = Window.partitionBy("batch_start").orderBy(F.desc("count"), "word")
-    counts.withColumn("rn", F.row_number().over(first)).where(F.col("rn") <= rows).write.parquet(folder)
+    return counts.withColumn("rn", F.row_number().over(first)).where(F.col("rn") <= rows)
+
+
+def preview_ticks(spark: SparkSession, partials: BatchTable, folder: str, rows: int = PREVIEW_ROWS,
+                  since: int = -1) -> DataFrame:
+    """Write the :func:`first_of_ticks` to the new ``folder`` and print a few."""
+    first_of_ticks(spark, partials, rows, since).write.parquet(folder)
     shown = spark.read.parquet(folder)
     shown.show(rows)
     return shown

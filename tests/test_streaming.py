@@ -318,3 +318,14 @@ def test_preview_shows_whole_counts_of_split_ticks(spark, tmp_path):
     shown = jobs.preview_ticks(spark, partials, str(tmp_path / "shown"), rows=2)
     assert sorted((r.word, r["count"]) for r in shown.collect()) == [("a", 3), ("b", 2)]
     assert jobs.preview_ticks(spark, partials, str(tmp_path / "none"), since=2).count() == 0
+
+
+def test_preview_of_every_tick_joins_nothing(spark, tmp_path):
+    partials = PartialCounts(str(tmp_path / "partials"), jobs.TICK_KEYS)
+    for batch, counts in enumerate([[(0, "a", 1), (0, "b", 2), (3, "c", 1)], [(0, "a", 2)]]):
+        partials.write(spark.createDataFrame(counts, "t bigint, word string, count bigint").select(
+            F.timestamp_seconds("t").alias("batch_start"), "word", "count"), batch)
+    every, later = (jobs.first_of_ticks(spark, partials, 1, since) for since in (-1, 0))
+    assert sorted((r.word, r["count"]) for r in every.collect()) == [("a", 3), ("c", 1)]
+    assert [(r.word, r["count"]) for r in later.collect()] == [("a", 3)]
+    assert "Join" not in every._jdf.queryExecution().optimizedPlan().toString()
